@@ -67,7 +67,7 @@ def parse_decimal(c: Column, precision: int = 10, scale: int = 2) -> Column:
 def serial_day_to_timestamp(days: Column) -> Column:
     """Timestamp of a spreadsheet serial day number, rounded to the second."""
     seconds = F.round(days * F.lit(86400)).cast("long")
-    return F.timestampadd("SECOND", seconds, F.lit(SPREADSHEET_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", seconds, F.lit(SPREADSHEET_EPOCH).cast("timestamp_ntz"))
 
 
 def parse_invoice_date(c: Column, serial_numbers: bool = True) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import cleaning, marts, profiling
+from ledgerline.operators import approximate, cleaning, customers, marts, products, profiling, series, timeseries
 from ledgerline.sources.tables import read_invoice_lines, table_path
 
 
@@ -113,3 +113,109 @@ def quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rejection_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.rejection_reason_counts(cleaning.quarantine_bad_lines(raw_lines(spark, source_dir)))
+
+
+def customer_first_last_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_first_last_purchase(clean_lines(spark, source_dir))
+
+
+def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.new_vs_returning_monthly(clean_lines(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.cohort_retention(clean_lines(spark, source_dir))
+
+
+def inter_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.inter_purchase_gaps(clean_lines(spark, source_dir))
+
+
+def customer_country_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_country_history(clean_lines(spark, source_dir))
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.rfm_scores(clean_lines(spark, source_dir))
+
+
+def top_customers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.top_customers_per_month(clean_lines(spark, source_dir))
+
+
+def canonical_product_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.canonical_product_descriptions(clean_lines(spark, source_dir))
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.product_price_changes(clean_lines(spark, source_dir))
+
+
+def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.price_outliers(clean_lines(spark, source_dir))
+
+
+def top_products_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.top_products_per_country(clean_lines(spark, source_dir))
+
+
+def returns_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.returns_by_product(raw_lines(spark, source_dir))
+
+
+def net_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = raw_lines(spark, source_dir)
+    return products.net_sales_by_product(cleaning.clean_lines(raw), raw)
+
+
+def return_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = raw_lines(spark, source_dir)
+    return products.return_rate_by_country(cleaning.clean_lines(raw), raw)
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.product_abc_classes(clean_lines(spark, source_dir))
+
+
+def revenue_moving_average_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeseries.revenue_moving_average_7d(clean_lines(spark, source_dir))
+
+
+def running_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeseries.running_monthly_revenue(monthly_sales(spark, source_dir))
+
+
+def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeseries.month_over_month_growth(monthly_sales(spark, source_dir))
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_distinct_customers_by_country(clean_lines(spark, source_dir))
+
+
+def approx_revenue_quantiles_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_revenue_quantiles_by_country(clean_lines(spark, source_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_heavy_hitter_products(clean_lines(spark, source_dir))
+
+
+def stratified_invoice_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.stratified_invoice_sample(clean_lines(spark, source_dir))
+
+
+def top_countries_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.top_countries_series(sales_by_country(spark, source_dir))
+
+
+def top_products_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.top_products_series(top_products(spark, source_dir))
+
+
+def monthly_trend_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.monthly_trend_series(monthly_sales(spark, source_dir))
+
+
+def orders_by_hour_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.orders_by_hour_series(hourly_sales(spark, source_dir))
