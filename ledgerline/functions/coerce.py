@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # A wide exact decimal that holds any value of the raw numeric columns and
 # enough fraction digits to round correctly.
-_WIDE = "decimal(38,10)"
+_WIDE = "decimal(38,18)"
 
 # Serial day numbers count days since this spreadsheet epoch.
 SPREADSHEET_EPOCH = "1899-12-30 00:00:00"
