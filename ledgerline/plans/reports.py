@@ -9,7 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import approximate, cleaning, customers, marts, products, profiling, series, timeseries
+from ledgerline.operators import (
+    approximate,
+    baskets,
+    cleaning,
+    customers,
+    marts,
+    products,
+    profiling,
+    series,
+    timeseries,
+)
 from ledgerline.sources.tables import read_invoice_lines, table_path
 
 
@@ -219,3 +229,15 @@ def monthly_trend_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_by_hour_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.orders_by_hour_series(hourly_sales(spark, source_dir))
+
+
+def product_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.product_pair_counts(clean_lines(spark, source_dir))
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(baskets.invoice_baskets(clean_lines(spark, source_dir)))
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.rules_from_clean(clean_lines(spark, source_dir))
