@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import with_clean
+from ledgerline.operators.ordering import with_global_position
 from ledgerline.schema import MEAN_TYPE, TOTAL_TYPE
 
 
@@ -121,6 +122,25 @@ def sales_rollup_country_month(clean: DataFrame) -> DataFrame:
     )
 
 
+def country_revenue_share(clean: DataFrame) -> DataFrame:
+    """Each country's revenue, its share of all clean revenue, and its gap-free revenue rank.
+
+    The grand total is a scalar subquery, and ranks come from range-
+    partitioned numbering, so neither step gathers the rows in one task.
+    """
+    totals = clean.groupBy("country").agg(_revenue_sum())
+    grand = clean.agg(F.sum("revenue")).scalar()
+    ranked = with_global_position(
+        totals, [F.col("total_revenue").desc_nulls_last(), F.col("country").asc_nulls_last()], "revenue_rank"
+    )
+    return ranked.select(
+        "country",
+        "total_revenue",
+        (F.col("total_revenue").cast("double") / grand.cast("double")).alias("revenue_share"),
+        F.col("revenue_rank").cast("int"),
+    )
+
+
 def invoice_summary(clean: DataFrame) -> DataFrame:
     """One row per invoice: customer, country, time span, lines, products, units, revenue."""
     return clean.filter(F.col("invoice_no").isNotNull()).groupBy("invoice_no").agg(
@@ -249,3 +269,11 @@ SELECT invoice_no, CAST(count(DISTINCT date_trunc('hour', invoice_date)) AS BIGI
 FROM clean WHERE invoice_no IS NOT NULL GROUP BY invoice_no
 HAVING count(DISTINCT date_trunc('hour', invoice_date)) > 1
 """)
+
+COUNTRY_REVENUE_SHARE_SQL = with_clean("""
+, c AS (SELECT country, CAST(sum(revenue) AS DECIMAL(31,2)) AS total_revenue FROM clean GROUP BY country)
+SELECT country, total_revenue,
+       CAST(total_revenue AS DOUBLE) / CAST((SELECT sum(revenue) FROM clean) AS DOUBLE) AS revenue_share,
+       CAST(row_number() OVER (ORDER BY total_revenue DESC, country NULLS LAST) AS INTEGER) AS revenue_rank
+FROM c
+""")

@@ -65,6 +65,10 @@ def sales_rollup_country_month(spark: SparkSession, source_dir: str) -> DataFram
     return marts.sales_rollup_country_month(clean_lines(spark, source_dir))
 
 
+def country_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.country_revenue_share(clean_lines(spark, source_dir))
+
+
 def invoice_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.invoice_summary(clean_lines(spark, source_dir))
 

@@ -18,6 +18,7 @@ CASES = [
     (reports.weekday_hour_revenue, marts.WEEKDAY_HOUR_REVENUE_SQL),
     (reports.sales_rollup_country_month, marts.SALES_ROLLUP_COUNTRY_MONTH_SQL),
     (reports.invoice_summary, marts.INVOICE_SUMMARY_SQL),
+    (reports.country_revenue_share, marts.COUNTRY_REVENUE_SHARE_SQL),
     (reports.basket_size_histogram, marts.BASKET_SIZE_HISTOGRAM_SQL),
     (reports.average_order_value_monthly, marts.AVERAGE_ORDER_VALUE_MONTHLY_SQL),
     (reports.invoice_hour_span, marts.INVOICE_HOUR_SPAN_SQL),
