@@ -18,6 +18,7 @@ from ledgerline.operators import (
     products,
     profiling,
     series,
+    similarity,
     timeseries,
 )
 from ledgerline.sources.tables import read_invoice_lines, table_path
@@ -245,3 +246,7 @@ def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.rules_from_clean(clean_lines(spark, source_dir))
+
+
+def similar_products_by_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return similarity.similar_products_by_buyers(clean_lines(spark, source_dir))
