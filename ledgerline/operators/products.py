@@ -261,3 +261,39 @@ SELECT stock_code, total_revenue, CAST(cum AS DOUBLE) / CAST(grand AS DOUBLE) AS
             WHEN CAST(cum - total_revenue AS DOUBLE) / CAST(grand AS DOUBLE) < 0.95 THEN 'B' ELSE 'C' END AS abc_class
 FROM c
 """)
+
+
+def _name_key(c: Column) -> Column:
+    """Description compared without case, outer spaces or repeated inner spaces."""
+    return F.upper(F.regexp_replace(F.trim(c), r"\s+", " "))
+
+
+def description_near_duplicates(raw: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Group each stock code's descriptions that differ only by spelling, spacing or case.
+
+    Descriptions are keyed without case or extra spaces; within a code the
+    distinct keys are sorted and a key joins the previous key's group when
+    at most ``max_edits`` character edits apart (sorted neighbourhood, so
+    only neighbours are compared).  Each group's name is its description on
+    the most lines (ties: smallest).  Windows here run over one code's
+    distinct descriptions, not its lines.
+    """
+    lines = raw.filter(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
+    variants = lines.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("_lines"))
+    keyed = variants.withColumn("_key", _name_key(F.col("description")))
+    keys = keyed.groupBy("stock_code", "_key").agg(F.sum("_lines").alias("_key_lines"))
+    by_key = Window.partitionBy("stock_code").orderBy("_key")
+    starts = keys.withColumn("_prev", F.lag("_key").over(by_key)).withColumn(
+        "_new", F.when(F.col("_prev").isNull() | (F.levenshtein("_key", "_prev") > max_edits), 1).otherwise(0)
+    )
+    grouped_keys = starts.withColumn(
+        "group_no", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    ).select("stock_code", "_key", "group_no")
+    members = keyed.join(grouped_keys, ["stock_code", "_key"])
+    names = members.groupBy("stock_code", "group_no").agg(
+        F.min_by("description", F.struct(-F.col("_lines"), F.col("description"))).alias("canonical_description"),
+        F.count(F.lit(1)).alias("variant_count"),
+    )
+    return members.join(names, ["stock_code", "group_no"]).select(
+        "stock_code", "description", "group_no", "canonical_description", "variant_count"
+    )

@@ -15,6 +15,7 @@ from ledgerline.operators import (
     cleaning,
     customers,
     marts,
+    models,
     products,
     profiling,
     series,
@@ -250,3 +251,23 @@ def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def similar_products_by_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     return similarity.similar_products_by_buyers(clean_lines(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_segments(clean_lines(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.product_recommendations(clean_lines(spark, source_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.daily_revenue_forecast(clean_lines(spark, source_dir))
+
+
+def customer_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_churn_model(clean_lines(spark, source_dir))
+
+
+def description_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.description_near_duplicates(raw_lines(spark, source_dir))
