@@ -25,14 +25,34 @@ def publish_clean(raw: DataFrame, table: str, location: str) -> DataFrame:
 
 
 def clean_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the clean table from the raw table and return its lines.
+    """Replace the clean table from the raw table, record the run's counts, return the lines.
 
-    The cleaning counts (raw, clean, removed) come from
-    :func:`ledgerline.operators.cleaning.cleaning_report`.
+    The raw, clean and removed counts of the run are written to the
+    ``cleaning_runs`` table: raw rows are counted on the source, clean rows
+    on the table just written.
     """
-    return publish_clean(
-        raw_lines(spark, source_dir), settings.qualified("clean_invoice_lines"),
-        settings.table_location(spark, "clean_invoice_lines"),
+    raw = raw_lines(spark, source_dir)
+    clean = publish_clean(
+        raw, settings.qualified("clean_invoice_lines"), settings.table_location(spark, "clean_invoice_lines")
+    )
+    raw_count = raw.agg(F.count(F.lit(1))).scalar()
+    counts = clean.agg(F.count(F.lit(1)).alias("clean_count")).select(
+        raw_count.alias("raw_count"), "clean_count", (raw_count - F.col("clean_count")).alias("removed_count")
+    )
+    replace_table(counts, settings.qualified("cleaning_runs"), settings.table_location(spark, "cleaning_runs"))
+    return clean
+
+
+def write_quarantine(raw: DataFrame, table: str, location: str) -> DataFrame:
+    """Replace the quarantine table with the lines cleaning removes, with reasons; returns it."""
+    return replace_table(cleaning.quarantine_bad_lines(raw), table, location)
+
+
+def quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw line cleaning removes, with its reasons, written to the quarantine table."""
+    return write_quarantine(
+        raw_lines(spark, source_dir), settings.qualified("quarantined_lines"),
+        settings.table_location(spark, "quarantined_lines"),
     )
 
 

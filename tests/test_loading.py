@@ -12,7 +12,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
-from ledgerline.operators import ingest
+from ledgerline.operators import cleaning, ingest, marts
 from ledgerline.plans import loading, refresh
 from ledgerline.schema import SALES_BY_COUNTRY_SCHEMA
 from ledgerline.sources import files as text_files
@@ -244,20 +244,27 @@ def test_report_csv_keeps_text_and_fails_without_parts(spark):
     (refresh.partitioned_clean_write, refresh.PARTITIONED_CLEAN_WRITE_SQL),
     (refresh.publish_marts_job, refresh.PUBLISH_MARTS_SQL),
     (refresh.chart_series, refresh.CHART_SERIES_SQL),
-], ids=["clean_invoice_lines", "partitioned_clean_write", "publish_marts", "chart_series"])
+    (refresh.quarantine_bad_lines, cleaning.QUARANTINE_BAD_LINES_SQL),
+], ids=["clean_invoice_lines", "partitioned_clean_write", "publish_marts", "chart_series", "quarantine_bad_lines"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_publishing_jobs(spark, folder, runner, sql):
     source = data_dir(folder)
     assert_same_rows(runner(spark, source), duck(source), sql)
 
 
+def test_cleaning_run_counts_are_recorded(spark):
+    source = data_dir("odd")
+    refresh.clean_invoice_lines(spark, source)
+    row = spark.table("ledgerline.cleaning_runs").first()
+    expected = duck(source).sql(cleaning.CLEANING_REPORT_SQL).fetchall()[0]
+    assert (row.raw_count, row.clean_count, row.removed_count) == tuple(expected)
+
+
 def test_full_refresh_counts(spark):
     source = data_dir("sf0.001")
     got = {r.table_name: r.row_count for r in refresh.run_full_refresh(spark, source).collect()}
     raw = loading.load_workbooks_to_raw(spark, source)
     assert got["raw"] == raw.count()
-    from ledgerline.operators import cleaning, marts
-
     clean = cleaning.clean_lines(raw)
     assert got["clean"] == clean.count()
     for name, build in marts.MARTS.items():
