@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,11 @@ from pyspark.sql import types as T
 from ledgerline.operators.ingest import HEADER_ALIASES
 from ledgerline.schema import RAW_COLUMNS
 
+# This module's functions run in executor Python workers, which need not have
+# this package installed: ship their code with each task instead of a
+# reference to the module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"

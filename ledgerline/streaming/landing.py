@@ -10,12 +10,19 @@ complete so a file source never sees a partial file.
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 
 import pyarrow.fs as pafs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# This module's functions run in executor Python workers, which need not have
+# this package installed: ship their code with each task instead of a
+# reference to the module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def arrival_cuts(feed: DataFrame, files: int) -> list:
     """``files - 1`` arrival times splitting the feed into ranges of similar size."""
