@@ -306,13 +306,21 @@ def customer_sessions(tables: FeedTables, gap_minutes: int = SESSION_GAP_MINUTES
 
 # Arrival lag: Spark's own streaming aggregation.
 
-def arrival_lag_aggregate(stream: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per clock hour of arrival: lines and approximate median and 95th percentile lag."""
+def arrival_lag_aggregate(stream: DataFrame, accuracy: int = 10000, watermark: str | None = "1 day") -> DataFrame:
+    """Per clock hour of arrival: lines and approximate median and 95th percentile lag.
+
+    Arrival time only moves forward in a landing folder, so a watermark on it
+    lets Spark drop the state of hours that can no longer change; ``None``
+    keeps every hour open.
+    """
     lag = F.timestamp_diff("MICROSECOND", F.col("invoice_date"), F.col("received_at")) / F.lit(1e6)
+    arrivals = stream.filter(F.col("invoice_date").isNotNull()).withColumn(
+        "_arrival", F.col("received_at").cast("timestamp")
+    )
+    if watermark:
+        arrivals = arrivals.withWatermark("_arrival", watermark)
     return (
-        stream.filter(F.col("invoice_date").isNotNull())
-        .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .groupBy(F.window("_arrival", "1 hour"))
+        arrivals.groupBy(F.window("_arrival", "1 hour"))
         .agg(F.count(F.lit(1)).alias("line_count"), F.percentile_approx(lag, [0.5, 0.95], accuracy).alias("_q"))
         .select(
             F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
