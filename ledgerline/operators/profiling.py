@@ -46,6 +46,29 @@ def _weighted(cond) -> F.Column:
     return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("bigint")
 
 
+def duplicate_count(df: DataFrame) -> DataFrame:
+    """One row: surplus copies (rows minus distinct rows), NULL equal to NULL."""
+    return copy_counts(df).agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")
+    )
+
+
+def invalid_counts(df: DataFrame, cols: tuple[str, ...] = ("quantity", "unit_price")) -> DataFrame:
+    """One row: per column, rows whose value is zero or negative (NULL is not invalid)."""
+    return df.agg(*[F.count_if(F.col(c) <= 0).cast("bigint").alias(f"invalid_{c}") for c in cols])
+
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """(column_name, null_count) per column from one aggregate; empty strings are present."""
+    wide = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).cast("bigint").alias(c) for c in df.columns])
+    return wide.unpivot([], df.columns, "column_name", "null_count")
+
+
+def distinct_counts(df: DataFrame, cols: tuple[str, ...] = tuple(DISTINCT_FIGURES.values())) -> DataFrame:
+    """One row: distinct values per column, NULL counted as one value."""
+    return df.agg(*[F.count_distinct(F.struct(F.col(c))).cast("bigint").alias(f"distinct_{c}") for c in cols])
+
+
 def profile_report(raw: DataFrame) -> DataFrame:
     """The sixteen figures as (metric, value) rows; an empty table gives zeros."""
     counts = copy_counts(raw)

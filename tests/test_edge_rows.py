@@ -54,6 +54,13 @@ def test_profile(raw):
                              "distinct_countries"]] == [11, 4, 5, 3]
 
 
+def test_single_figures(raw):
+    assert rows(profiling.duplicate_count(raw)) == [(2,)]
+    assert rows(profiling.invalid_counts(raw)) == [(2, 2)]
+    assert dict(rows(profiling.null_counts(raw))) == dict(zip(RAW_SCHEMA.fieldNames(), [0, 0, 1, 1, 1, 1, 2, 0]))
+    assert rows(profiling.distinct_counts(raw)) == [(11, 4, 5, 3)]
+
+
 def test_cleaning_counts(raw):
     assert rows(cleaning.cleaning_report(raw)) == [(14, 6, 8)]
     assert cleaning.quarantine_bad_lines(raw).count() == 8
