@@ -14,9 +14,11 @@ import pytest
 
 from ledgerline.operators import cleaning, ingest, marts
 from ledgerline.plans import loading, refresh
-from ledgerline.schema import SALES_BY_COUNTRY_SCHEMA
+from ledgerline.schema import RAW_COLUMNS, SALES_BY_COUNTRY_SCHEMA
 from ledgerline.sources import files as text_files
 from ledgerline.sources import workbooks
+from ledgerline.streaming import feed as feed_jobs
+from ledgerline.streaming.landing import export_workbooks
 from tests.conftest import assert_same_rows, data_dir, duck
 
 EPOCH = dt.datetime(1899, 12, 30)
@@ -269,3 +271,37 @@ def test_full_refresh_counts(spark):
     assert got["clean"] == clean.count()
     for name, build in marts.MARTS.items():
         assert got[name] == build(clean).count()
+
+
+def _books(spark, count: int):
+    header = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+    files = []
+    for b in range(count):
+        rows = [header] + [[f"{b}{r:03d}", "A1", f"ITEM {r}", r + 1, 44927.5 + r, "1.25", 20000 + b, "Wales"]
+                           for r in range(1, 6)]
+        files.append((f"store/b{b}.xlsx", dt.datetime(2024, 1, 1), bytearray(make_workbook([("S", rows)], []))))
+    return spark.createDataFrame(files, "file_name string, modified_at timestamp_ntz, content binary")
+
+
+def test_many_workbooks_decode_in_parallel(spark):
+    files = _books(spark, 7)
+    decoded = workbooks.workbook_rows(files, partitions=3)
+    rows = decoded.collect()
+    assert len(rows) == 35
+    assert {r.source_file for r in rows} == {f"store/b{b}.xlsx" for b in range(7)}
+
+
+def test_workbook_folder_stream_restarts_without_repeats(spark):
+    root = tempfile.mkdtemp(prefix="wb-stream-")
+    inbox, checkpoint, table = (os.path.join(root, p) for p in ("inbox", "checkpoint", "raw"))
+    files = _books(spark, 6)
+    export_workbooks(files.filter("file_name < 'store/b3'"), inbox)
+    feed_jobs.run_workbook_folder(spark, inbox, checkpoint, table, max_files_per_trigger=2)
+    first = feed_jobs.streamed_raw_table(spark, table).count()
+    # Stop, more workbooks land, restart from the same checkpoint.
+    export_workbooks(files.filter("file_name >= 'store/b3'"), inbox)
+    feed_jobs.run_workbook_folder(spark, inbox, checkpoint, table, max_files_per_trigger=2)
+    streamed = feed_jobs.streamed_raw_table(spark, table)
+    assert first == 15
+    assert Counter(map(tuple, streamed.collect())) == Counter(
+        map(tuple, ingest.coerce_cells(workbooks.workbook_rows(files).select(*RAW_COLUMNS)).collect()))
