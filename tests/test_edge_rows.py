@@ -100,3 +100,16 @@ def test_empty_table(empty):
         assert build(clean).count() == 0
     assert {r.reason: r.row_count for r in cleaning.rejection_reason_counts(
         cleaning.quarantine_bad_lines(empty)).collect()} == dict.fromkeys(cleaning.REASONS, 0)
+
+
+def test_hot_group_of_copies(spark):
+    # Made-up line repeated a thousand times next to a few ordinary lines.
+    hot = ("9000", "H1", "HOT MUG", 1, T(2011, 2, 1, 10, 0), D("1.00"), "77", "Wales")
+    data = [hot] * 1000 + EDGE_ROWS
+    raw = spark.createDataFrame(data, RAW_SCHEMA).repartition(8)
+    quarantined = cleaning.quarantine_bad_lines(raw, salt_buckets=16)
+    hot_rows = quarantined.filter("invoice_no = '9000'").collect()
+    assert len(hot_rows) == 999 and all(r.reasons == ["duplicate"] for r in hot_rows)
+    assert quarantined.count() == 999 + 8
+    assert cleaning.clean_lines(raw).filter("invoice_no = '9000'").count() == 1
+    assert dict(rows(profiling.profile_report(raw)))["duplicate_rows"] == 999 + 2
