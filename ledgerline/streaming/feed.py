@@ -273,16 +273,20 @@ def daily_top_products(tables: FeedTables, k: int = 3) -> DataFrame:
 def customer_sessions(tables: FeedTables, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions of known customers: runs of lines at most ``gap_minutes`` apart.
 
-    Lines are numbered in (customer, time, line id) order with the
-    range-partitioned running sum, so a session number is the count of
-    session starts so far; a customer with many lines is spread over tasks.
+    Lines at the same time always share a session, so boundaries are found
+    on the distinct (customer, time) points: each point is compared with the
+    previous one by the range-partitioned neighbour lookup, and a running
+    count of session starts in (customer, time) order numbers the sessions.
+    A customer with many lines is spread over tasks.  Lines then join their
+    point to take its session number.
     """
     lines = tables.table(
         "session_lines", "line_block long, line_id long, customer_id string, invoice_date timestamp_ntz, "
         "invoice_no string, revenue decimal(21,2)"
     )
-    order = [F.col("invoice_date").asc_nulls_first(), F.col("line_id").asc_nulls_first()]
-    with_prev = with_neighbour(lines, ["customer_id"], order, ["invoice_date"])
+    points = lines.select("customer_id", "invoice_date").distinct()
+    order = [F.col("invoice_date").asc_nulls_first()]
+    with_prev = with_neighbour(points, ["customer_id"], order, ["invoice_date"])
     starts = F.when(
         F.col("prev_invoice_date").isNull()
         | (F.col("invoice_date") > F.timestamp_add("MINUTE", F.lit(gap_minutes), F.col("prev_invoice_date"))),
@@ -293,8 +297,8 @@ def customer_sessions(tables: FeedTables, gap_minutes: int = SESSION_GAP_MINUTES
         [F.col("customer_id").asc_nulls_first()] + order,
         "_start",
         "_session",
-    )
-    return numbered.groupBy("_session").agg(
+    ).select("customer_id", "invoice_date", "_session")
+    return lines.join(numbered, ["customer_id", "invoice_date"]).groupBy("_session").agg(
         F.first("customer_id").alias("customer_id"),
         F.min("invoice_date").alias("session_start"),
         F.max("invoice_date").alias("session_end"),
