@@ -72,8 +72,18 @@ class BlockTable:
         return df.filter(F.col(PRESENT)).drop(PRESENT)
 
     def read_blocks(self, blocks: list[int]) -> DataFrame | None:
-        df = self.read()
-        return None if df is None else df.filter(F.col(self.column).isin(blocks))
+        """Current rows of the listed partitions, or None when none of them exists.
+
+        Only the listed partition folders are listed and read (a brace glob
+        with the table root as base path), so the cost of a merge does not
+        grow with the number of untouched partitions.
+        """
+        pattern = f"{self.path}/{self.column}={{{','.join(str(b) for b in blocks)}}}"
+        try:
+            df = self.spark.read.option("basePath", self.path).parquet(pattern)
+        except AnalysisException:
+            return None
+        return df.filter(F.col(PRESENT)).drop(PRESENT).filter(F.col(self.column).isin(blocks))
 
     def replace_blocks(self, rows: DataFrame, blocks: list[int]) -> None:
         """Replace the listed partitions with ``rows`` (which must hold the partition column)."""
