@@ -174,10 +174,11 @@ def read_workbook_folder(spark: SparkSession, folder: str, pattern: str = "*.xls
 def workbook_rows(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every non-blank data row of every sheet of every workbook, as canonical text columns.
 
-    Files are hash-distributed over ``partitions`` tasks (default: the
-    session's shuffle partitions) so that many workbooks decode in parallel.
+    Files are hash-distributed over tasks so that many workbooks decode in
+    parallel: ``partitions`` tasks when given, otherwise as many as adaptive
+    execution derives from the bytes shuffled (large files stay apart, small
+    ones share a task).
     """
-    spark = files.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.select("file_name", "content").repartition(n, "file_name")
+    files = files.select("file_name", "content")
+    spread = files.repartition(partitions, "file_name") if partitions else files.repartition("file_name")
     return spread.mapInArrow(_decode_batches, SHEET_ROW_SCHEMA)
