@@ -39,7 +39,9 @@ def replay_feed(feed: DataFrame, folder: str, files: int = 8) -> int:
     """Append the feed to ``folder`` as ``files`` arrival-ordered writes; returns the write count.
 
     Every write holds the lines of one arrival range, so each later write
-    only holds later arrivals.
+    only holds later arrivals.  Each write filters on arrival time, which
+    Parquet row-group statistics turn into skipped row groups when the feed
+    is stored in arrival order, so a replay costs about one read of the feed.
     """
     micros = F.unix_micros(F.col("received_at").cast("timestamp"))
     bounds = [None] + arrival_cuts(feed, files) + [None]
