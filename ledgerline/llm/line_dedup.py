@@ -46,7 +46,7 @@ def signature(words: str) -> Column:
     """The least hashes of the character shingles at word starts; ``words`` names an array column."""
     start = lambda i: F.substring(F.coalesce(F.get(F.col(words), i), F.lit("")), 1, 5)
     found = F.transform(words, lambda word, i: F.xxhash64(F.substring(word, 1, 5), start(i + 1), start(i + 2)))
-    return F.slice(F.array_sort(F.array_distinct(found)), 1, SIGNATURE)
+    return F.slice(F.sort_array(F.array_distinct(found)), 1, SIGNATURE)
 
 
 def shingles(line: str) -> Column:
@@ -55,11 +55,21 @@ def shingles(line: str) -> Column:
     return F.array_distinct(F.transform(found, lambda shingle: F.xxhash64(shingle)))
 
 
+def jaccard(sets: Column) -> Column:
+    """Exact Jaccard similarity of the sets ``a`` and ``b`` of a struct, which is made only once."""
+
+    def of(pair: Column) -> Column:
+        both = F.size(F.array_intersect(pair["a"], pair["b"]))
+        return both / F.greatest(F.size(F.array_union(pair["a"], pair["b"])), F.lit(1))
+
+    return F.get(F.transform(F.array(sets), of), F.lit(0))
+
+
 def link_lines(lines: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between the hashes of near equal lines; ``lines`` holds (hash, line), each once."""
     # Words first: an expression inside the shingles' function would run for each word.
     words = lines.select("hash", F.split("line", " ").alias("words"))
-    signed = words.select("hash", signature("words").alias("least"))
+    signed = words.select("hash", signature("words").alias("least")).checkpoint()
     # A pair with a missing value would bring short lines together for nothing.
     least = [F.get("least", F.lit(i)) for i in range(SIGNATURE)]
     pairs = [F.when(b.isNotNull(), F.xxhash64(a, b)) for a, b in combinations(least, 2)]
@@ -71,25 +81,26 @@ def link_lines(lines: DataFrame, threshold: float) -> DataFrame:
     texts = texts.join(lines.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
     # Lengths alone rule out many pairs before any shingle is made.
     shorter, longer = F.least(F.length("line_a"), F.length("line_b")), F.greatest(F.length("line_a"), F.length("line_b"))
-    sets = texts.where(shorter > 0.5 * threshold * longer).select("a", "b", shingles("line_a").alias("in_a"), shingles("line_b").alias("in_b"))
-    both = sets.select("a", "b", F.size(F.array_intersect("in_a", "in_b")).alias("both"), (F.size("in_a") + F.size("in_b")).alias("sum"))
-    return both.where(F.col("both") >= threshold * (F.col("sum") - F.col("both"))).select("a", "b")
+    sets = F.struct(shingles("line_a").alias("a"), shingles("line_b").alias("b"))
+    return texts.where((shorter > 0.5 * threshold * longer) & (jaccard(sets) >= threshold)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20) -> DataFrame:
     """(document, positions): the lines of each document that repeat one kept elsewhere."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs, min_chars)
-    distinct = lines.groupBy("hash").agg(F.first("line").alias("line"))
+    distinct = lines.select("hash", "line").distinct()
     groups = connected_components(link_lines(distinct, threshold))
     groups = groups.select(F.col("node").alias("hash"), F.col("component").alias("group"))
-    places = lines.select("hash", F.struct("document", "position").alias("place"))
+    # One number that orders by document, then position: numbers are aggregated without sorting.
+    place = F.col("document").cast("decimal(20,0)") * F.lit(10**10).cast("decimal(11,0)") + F.col("position")
+    places = lines.select("hash", "document", "position", place.alias("place"))
     firsts = places.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     firsts = firsts.join(groups, "hash", "left")
     kept = firsts.where("group is not null").groupBy("group").agg(F.min("first").alias("kept"))
     kept = firsts.join(kept, "group", "left").where("n > 1 or group is not null").select("hash", F.coalesce("kept", "first").alias("kept"))
     dropped = places.join(kept, "hash").where("place <> kept")
-    return dropped.groupBy("place.document").agg(F.collect_set("place.position").alias("positions"))
+    return dropped.groupBy("document").agg(F.collect_set("position").alias("positions"))
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20, removed: str = "n_removed_lines") -> DataFrame:
