@@ -62,14 +62,19 @@ def monthly_sales(clean: DataFrame) -> DataFrame:
 
 
 def customer_summary(clean: DataFrame) -> DataFrame:
-    """Orders, spend and mean line revenue per known customer."""
+    """Orders, spend and mean line revenue per known customer.
+
+    The mean is rounded once, half up, in whole millionths: a decimal division
+    would round it before the cast does.
+    """
+    millionths = F.expr("(2000000 * sum(revenue) + count(1)) div (2 * count(1))")
     return (
         known_customers(clean)
         .groupBy("customer_id")
         .agg(
             _orders(),
             _revenue_sum("total_spent"),
-            (F.sum("revenue") / F.count(F.lit(1))).cast(MEAN_TYPE).alias("avg_item_revenue"),
+            (millionths.cast("decimal(19,0)") * F.lit("0.000001").cast("decimal(7,6)")).cast(MEAN_TYPE).alias("avg_item_revenue"),
         )
         .orderBy(F.desc_nulls_last("total_spent"), F.asc_nulls_last("customer_id"))
     )

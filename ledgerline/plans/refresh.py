@@ -62,7 +62,8 @@ def write_partitioned_clean(clean: DataFrame, table: str, location: str) -> Data
     The partition report is read from the written table, so it also shows
     that reading the table back gives the clean lines.
     """
-    written = replace_table(clean, table, location, partition_by=["year", "month"])
+    # Rows of a month meet before the write, large months split by size, so files follow the data.
+    written = replace_table(clean.hint("rebalance", "year", "month"), table, location, partition_by=["year", "month"])
     return written.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("revenue").cast(TOTAL_TYPE).alias("partition_revenue")
     )
@@ -147,17 +148,19 @@ def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     root = settings.work_root(spark)
     files = read_table(spark, table_path(source_dir, "workbook_files"))
     raw = load_workbooks(
-        files, f"{root}/staging/refresh_lines", settings.qualified("refresh_raw"),
-        settings.table_location(spark, "refresh_raw"),
+        files, f"{root}/staging/refresh_lines", settings.qualified("raw_invoice_lines"),
+        settings.table_location(spark, "raw_invoice_lines"),
     )
-    replace_table(profiling.profile_report(raw), settings.qualified("refresh_raw_profile"),
-                  settings.table_location(spark, "refresh_raw_profile"))
-    clean = publish_clean(raw, settings.qualified("refresh_clean"), settings.table_location(spark, "refresh_clean"))
-    csv_dir = f"{root}/reports/refresh_marts"
-    mart_counts = publish_marts(clean, settings.qualified("refresh_"), f"{root}/tables/refresh_marts", csv_dir)
+    replace_table(profiling.profile_report(raw), settings.qualified("raw_profile"),
+                  settings.table_location(spark, "raw_profile"))
+    clean = publish_clean(
+        raw, settings.qualified("clean_invoice_lines"), settings.table_location(spark, "clean_invoice_lines")
+    )
+    prefix, tables_dir, csv_dir = _published_folders(spark)
+    mart_counts = publish_marts(clean, prefix, tables_dir, csv_dir)
     mart_rows = mart_counts.collect()
-    replace_table(chart_series_from_csv(spark, csv_dir), settings.qualified("refresh_chart_series"),
-                  settings.table_location(spark, "refresh_chart_series"))
+    replace_table(chart_series_from_csv(spark, csv_dir), settings.qualified("chart_series"),
+                  settings.table_location(spark, "chart_series"))
     rows = [("raw", raw.count()), ("clean", clean.count())] + [(r.mart_name, r.row_count) for r in mart_rows]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

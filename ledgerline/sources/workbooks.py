@@ -99,7 +99,8 @@ def _cell_value(cell, shared: list[str]) -> str | None:
 
 
 def _sheet_rows(stream, shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
-    """(row number, {column index: value}) for each row element holding a value."""
+    """(row number, {column index: value}) for each row element; a row without a number follows the one before."""
+    row_no = 0
     for _, node in ElementTree.iterparse(stream):
         if node.tag != f"{_MAIN}row":
             continue
@@ -113,10 +114,9 @@ def _sheet_rows(stream, shared: list[str]) -> Iterator[tuple[int, dict[int, str]
             if value is not None:
                 cells[position] = value
             position += 1
-        row_no = int(node.get("r")) if node.get("r") else None
+        row_no = int(node.get("r") or row_no + 1)
         node.clear()
-        if row_no is not None:
-            yield row_no, cells
+        yield row_no, cells
 
 
 def decode_workbook(name: str, content: bytes, aliases: dict[str, str] | None = None) -> Iterator[tuple]:

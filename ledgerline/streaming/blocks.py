@@ -9,8 +9,7 @@ time, so a batch of recent lines touches few blocks.
 Every merge keeps, per line id, the extreme copy in a fixed total order
 (arrival time, then quantity, then price, then the other columns), so
 applying batches in any split or order, or applying one twice, gives the
-same table.  Rows remember the batch that wrote them; a rerun of batch k
-ignores rows written by its own failed attempt.  Tables derived row by row
+same table.  Rows remember the batch that wrote them.  Tables derived row by row
 or per block from the merged rows are replaced for the same blocks; each
 touched block also gets a marker row so that a block whose derived rows
 vanish is still replaced.
@@ -131,10 +130,13 @@ def merge_copies(
     combined = incoming
     previous = None
     if existing is not None:
-        existing = existing.filter(F.col(BATCH) < batch_id).select(*incoming.columns)
+        existing = existing.select(*incoming.columns)
         combined = existing.unionByName(incoming)
         if keep_previous:
-            previous = stage(existing.join(incoming.select("line_id"), "line_id", "left_semi"), f"{staging}/previous")
+            # Added to what a failed attempt at this batch saved before it replaced the rows.
+            replaced = existing.join(incoming.select("line_id"), "line_id", "left_semi")
+            replaced.write.mode("append").parquet(f"{staging}/previous/{batch_id}")
+            previous = base.spark.read.parquet(f"{staging}/previous/{batch_id}")
     merged = stage(pick_copy(combined, prefer), f"{staging}/merged")
     incoming.unpersist()
     base.replace_blocks(merged, blocks)

@@ -310,12 +310,12 @@ def customer_sessions(tables: FeedTables, gap_minutes: int = SESSION_GAP_MINUTES
 
 # Arrival lag: Spark's own streaming aggregation.
 
-def arrival_lag_aggregate(stream: DataFrame, accuracy: int = 10000, watermark: str | None = "1 day") -> DataFrame:
+def arrival_lag_aggregate(stream: DataFrame, accuracy: int = 10000, watermark: str | None = None) -> DataFrame:
     """Per clock hour of arrival: lines and approximate median and 95th percentile lag.
 
-    Arrival time only moves forward in a landing folder, so a watermark on it
-    lets Spark drop the state of hours that can no longer change; ``None``
-    keeps every hour open.
+    Files of a landing folder need not be read in order of arrival, so every
+    hour stays open by default: its state is one sketch.  A ``watermark`` drops
+    the state of old hours, and with it any line of theirs still to come.
     """
     lag = F.timestamp_diff("MICROSECOND", F.col("invoice_date"), F.col("received_at")) / F.lit(1e6)
     arrivals = stream.filter(F.col("invoice_date").isNotNull()).withColumn(

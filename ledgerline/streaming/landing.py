@@ -9,6 +9,7 @@ complete so a file source never sees a partial file.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import sys
 import uuid
@@ -62,7 +63,8 @@ def _write_files(folder: str):
         fs, root = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + os.path.abspath(folder))
         fs.create_dir(root, recursive=True)
         for row in rows:
-            name = row["file_name"].replace("/", "_")
+            # A hash of the whole path keeps equal names apart; a leading letter keeps Spark from skipping the file.
+            name = f"book-{hashlib.sha256(row['file_name'].encode()).hexdigest()[:20]}-{os.path.basename(row['file_name'])}"
             hidden = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"
             with fs.open_output_stream(hidden) as out:
                 out.write(row["content"])
@@ -72,5 +74,5 @@ def _write_files(folder: str):
 
 
 def export_workbooks(files: DataFrame, folder: str) -> None:
-    """Write each stored workbook as a file named after its path into ``folder``, in parallel."""
+    """Write each stored workbook as a file with a name of its own into ``folder``, in parallel."""
     files.select("file_name", "content").foreachPartition(_write_files(folder))

@@ -60,18 +60,16 @@ def test_recommendations_beat_popularity_on_later_purchases(clean):
     assert model_hits >= pop_hits * 0.8
 
 
-def test_forecast_beats_the_mean_on_held_out_days(spark, clean):
-    calendar = models.daily_calendar(daily_revenue(clean))
+def test_forecast_beats_the_recent_mean_on_held_out_days(spark, clean):
+    calendar = models.daily_calendar(daily_revenue(models.dated(clean)))
     last = calendar.agg(F.max("sale_date")).first()[0]
     split = last - dt.timedelta(days=28)
     history = calendar.filter(F.col("sale_date") <= F.lit(split))
     held = calendar.filter(F.col("sale_date") > F.lit(split))
-    start = calendar.agg(F.min("sale_date")).first()[0]
-    model = models.fit_daily_model(history, F.lit(start))
-    predicted = model.transform(models._calendar_features(held, F.lit(start))).select("revenue", "prediction")
-    mean = history.agg(F.avg("revenue")).first()[0]
+    predicted = held.join(models.forecast_days(history), "sale_date")
+    mean = history.filter(F.col("sale_date") > F.lit(split - dt.timedelta(days=28))).agg(F.avg("revenue")).first()[0]
     rows = predicted.collect()
-    model_err = sum(abs(r.revenue - max(r.prediction, 0.0)) for r in rows)
+    model_err = sum(abs(r.revenue - r.forecast_revenue) for r in rows)
     mean_err = sum(abs(r.revenue - mean) for r in rows)
     assert model_err < mean_err
     forecast = models.daily_revenue_forecast(clean, 28).collect()
