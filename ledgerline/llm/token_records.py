@@ -5,7 +5,7 @@ writes one run of them.  A record is framed so that a reader can check it:
 
     length of the ids in bytes   unsigned 64-bit
     masked checksum of that      unsigned 32-bit
-    the ids                      unsigned 32-bit each
+    the ids                      unsigned, 16-bit each if the vocabulary fits, else 32-bit
     masked checksum of the ids   unsigned 32-bit
 
 all little-endian.  A checksum is CRC-32, turned right by 15 bits and moved by
@@ -94,6 +94,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.words = WordIds(self._encode)
         # The library's letters for bytes: printable characters stand for themselves, the others for those from U+0100 on.
         itself = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -130,12 +131,13 @@ class Encoder:
 
 @dataclass(frozen=True)
 class RecordFile:
-    """A written file: its path without suffix, how many records and ids it holds, and the ids before it."""
+    """A written file: its path without suffix, its records and ids, the ids before it, and bytes per id."""
 
     path: str
     records: int
     tokens: int
     start: int
+    width: int
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> list[RecordFile]:
@@ -147,10 +149,10 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     run = uuid.uuid4().hex
-    end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = process_cache(f"tokenizer-{tokenizer}", lambda: Encoder(model.value))
+        width, end = encode.width, end_id.to_bytes(encode.width, "little")
         context = TaskContext.get()
         store, root = open_folder(folder)
         store.create_dir(root, recursive=True)
@@ -165,44 +167,45 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
                     entries = np.zeros(len(part), ENTRY)
                     entries["doc_id"], entries["known"] = own.fill_null(0), own.is_valid()
                     entries["n_tokens"] = counts + 1
-                    sizes = 16 + 4 * (counts + 1)
+                    sizes = 16 + width * (counts + 1)
                     entries["at"] = at + np.cumsum(sizes) - sizes
-                    data, place = ids.astype("<u4").tobytes(), 0
-                    for size in (4 * counts).tolist():
+                    data, place = ids.astype(f"<u{width}").tobytes(), 0
+                    for size in (width * counts).tolist():
                         out.write(frame(data[place : place + size] + end))
                         place += size
                     index.write(entries.tobytes())
                     at += int(sizes.sum())
                     records, tokens = records + len(part), tokens + int(counts.sum()) + len(part)
-        yield pa.RecordBatch.from_pylist([{"part": context.partitionId(), "path": path, "records": records, "tokens": tokens}])
+        yield pa.RecordBatch.from_pylist([{"part": context.partitionId(), "path": path, "records": records, "tokens": tokens, "width": width}])
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange("doc_id", F.xxhash64("text"))
     rows = rows.sortWithinPartitions("doc_id", "text")
     files, start = [], 0
-    for part in sorted(rows.mapInArrow(write, "part bigint, path string, records bigint, tokens bigint").collect()):
-        files.append(RecordFile(part.path, part.records, part.tokens, start))
+    for part in sorted(rows.mapInArrow(write, "part bigint, path string, records bigint, tokens bigint, width bigint").collect()):
+        files.append(RecordFile(part.path, part.records, part.tokens, start, part.width))
         start += part.tokens
     return files
 
 
 def read_token_records(spark: SparkSession, folder: str, files: list[RecordFile]) -> DataFrame:
-    """(doc_id, start, ids) of each record; start counts the ids of all records before it, ids are binary."""
+    """(doc_id, start, ids) of each record; start counts the ids of all records before it, ids are binary, 32 bits each."""
     schema = "doc_id bigint, start bigint, ids binary"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_folder(folder)
-        for path, start in ((f["path"], f["start"]) for batch in batches for f in batch.to_pylist()):
+        for path, start, width in (tuple(f.values()) for batch in batches for f in batch.to_pylist()):
             with store.open_input_stream(path + ".index") as index:
                 entries = np.frombuffer(index.read(), ENTRY)
             starts = start + np.cumsum(entries["n_tokens"]) - entries["n_tokens"]
             with store.open_input_stream(path + ".records") as records:
                 for i in range(0, len(entries), 500):
                     some = entries[i : i + 500]
-                    ids = [unframe(records.read(16 + 4 * int(n))) for n in some["n_tokens"]]
+                    ids = [unframe(records.read(16 + width * int(n))) for n in some["n_tokens"]]
+                    ids = [np.frombuffer(i, f"<u{width}").astype("<u4").tobytes() for i in ids]
                     known = pa.array(some["doc_id"], pa.int64(), mask=some["known"] == 0)
                     yield pa.RecordBatch.from_arrays([known, pa.array(starts[i : i + 500].astype(np.int64)), pa.array(ids, pa.binary())], names=["doc_id", "start", "ids"])
 
     if not files:
         return spark.createDataFrame([], schema)
-    listed = spark.createDataFrame([(f.path, f.start) for f in files], "path string, start bigint")
+    listed = spark.createDataFrame([(f.path, f.start, f.width) for f in files], "path string, start bigint, width bigint")
     return listed.repartition(len(files)).mapInArrow(read, schema)
