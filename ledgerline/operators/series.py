@@ -23,6 +23,12 @@ def preview(df: DataFrame, n: int = 5, order_by: list[Column] | None = None) ->
     return df.limit(n)
 
 
+def first_look(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Five raw and ten clean lines, with the name of their table; raw lines have no derived values."""
+    tables = [preview(raw, 5).withColumn("table_name", F.lit("raw")), preview(clean, 10).withColumn("table_name", F.lit("clean"))]
+    return tables[0].unionByName(tables[1], allowMissingColumns=True).select("table_name", *clean.columns)
+
+
 def _country_order() -> list[Column]:
     return [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("country")]
 

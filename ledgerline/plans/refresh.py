@@ -7,16 +7,18 @@ recomputed and lineage is cut at every published table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import settings
-from ledgerline.operators import cleaning, marts, profiling, series
+from ledgerline.operators import cleaning, marts, profiling, reconciliation, series
 from ledgerline.plans.loading import load_workbooks
 from ledgerline.plans.reports import raw_lines
-from ledgerline.schema import MART_NAMES, MART_SCHEMAS, TOTAL_TYPE
+from ledgerline.schema import MART_NAMES, MART_SCHEMAS, RAW_SCHEMA, TOTAL_TYPE
 from ledgerline.sources import files as text_files
-from ledgerline.sources.tables import read_table, replace_table, table_path
+from ledgerline.sources.tables import read_line_feed, read_table, replace_table, table_path
 
 
 def publish_clean(raw: DataFrame, table: str, location: str) -> DataFrame:
@@ -121,6 +123,43 @@ def publish_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_marts(clean, prefix, tables_dir, csv_dir)
 
 
+def compare_mart_revenue(clean: DataFrame, tables: dict[str, DataFrame], reports: dict[str, DataFrame]) -> DataFrame:
+    """Per mart, the revenue of the clean lines, of its stored table and of its CSV, and whether all agree."""
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)")
+    known = F.when(F.col("customer_id") != "", F.col("revenue"))
+    expected = clean.agg(total("revenue").alias("all_lines"), total(known).alias("known_customers"))
+    rows = []
+    for name in MART_NAMES:
+        of_customers = name == "customer_summary"
+        column = "total_spent" if of_customers else "total_revenue"
+        rows.append(expected.select(
+            F.lit(name).alias("mart_name"),
+            F.col("known_customers" if of_customers else "all_lines").alias("expected_revenue"),
+            tables[name].agg(total(column)).scalar().alias("table_revenue"),
+            reports[name].agg(total(column)).scalar().alias("csv_revenue"),
+        ))
+    agree = (F.col("expected_revenue") == F.col("table_revenue")) & (F.col("table_revenue") == F.col("csv_revenue"))
+    return reduce(DataFrame.unionByName, rows).withColumn("passed", agree)
+
+
+def verify_published_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the marts, then check what was stored against the clean lines."""
+    publish_marts_job(spark, source_dir)
+    prefix, _, csv_dir = _published_folders(spark)
+    tables = {name: spark.table(f"{prefix}{name}") for name in MART_NAMES}
+    return compare_mart_revenue(spark.table(settings.qualified("clean_invoice_lines")), tables, read_published_marts(spark, csv_dir))
+
+
+def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily counts of till lines that the feed misses or adds; the lines themselves go to a table."""
+    settings.ensure_checkpoint_dir(spark)
+    batch = read_table(spark, table_path(source_dir, "till_batch_lines"), RAW_SCHEMA)
+    compared = reconciliation.compare_lines(batch, read_line_feed(spark, table_path(source_dir, "line_feed"))).checkpoint()
+    replace_table(compared.where("side <> 'matched'"), settings.qualified("feed_differences"),
+                  settings.table_location(spark, "feed_differences"))
+    return reconciliation.daily_reconciliation(compared)
+
+
 def read_published_marts(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     """Each mart read back from every part file of its CSV folder, with its declared schema."""
     return {name: text_files.read_report_csv(spark, f"{csv_dir}/{name}", MART_SCHEMAS[name]) for name in MART_NAMES}

@@ -13,16 +13,19 @@ from ledgerline.operators import (
     approximate,
     baskets,
     cleaning,
+    costs,
     customers,
+    identity,
     marts,
     models,
     products,
     profiling,
+    reconciliation,
     series,
     similarity,
     timeseries,
 )
-from ledgerline.sources.tables import read_invoice_lines, table_path
+from ledgerline.sources.tables import read_invoice_lines, read_line_feed, read_table, table_path
 
 
 def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,3 +274,20 @@ def customer_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def description_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.description_near_duplicates(raw_lines(spark, source_dir))
+
+
+def preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.first_look(raw_lines(spark, source_dir), clean_lines(spark, source_dir))
+
+
+def product_margin_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    costs_table = read_table(spark, table_path(source_dir, "product_costs"))
+    return costs.product_margin_by_month(clean_lines(spark, source_dir), costs_table)
+
+
+def product_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.product_master(clean_lines(spark, source_dir))
+
+
+def monthly_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconciliation.monthly_revenue_restatements(read_line_feed(spark, table_path(source_dir, "line_feed")))

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["invoice_lines", "line_feed", "sheet_rows_a", "sheet_rows_b", "workbook_files"]
+TABLES = ["invoice_lines", "line_feed", "sheet_rows_a", "sheet_rows_b", "workbook_files", "till_batch_lines", "product_costs"]
 
 
 def data_root() -> str:
