@@ -273,7 +273,7 @@ def description_near_duplicates(raw: DataFrame, max_edits: int = 2) -> DataFrame
 
     Descriptions are keyed without case or extra spaces; within a code the
     distinct keys are sorted and a key joins the previous key's group when
-    at most ``max_edits`` character edits apart (sorted neighbourhood, so
+    it holds the same numbers and is at most ``max_edits`` edits apart (sorted neighbourhood, so
     only neighbours are compared).  Each group's name is its description on
     the most lines (ties: smallest).  Windows here run over one code's
     distinct descriptions, not its lines.
@@ -282,10 +282,12 @@ def description_near_duplicates(raw: DataFrame, max_edits: int = 2) -> DataFrame
     variants = lines.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("_lines"))
     keyed = variants.withColumn("_key", _name_key(F.col("description")))
     keys = keyed.groupBy("stock_code", "_key").agg(F.sum("_lines").alias("_key_lines"))
-    by_key = Window.partitionBy("stock_code").orderBy("_key")
-    starts = keys.withColumn("_prev", F.lag("_key").over(by_key)).withColumn(
-        "_new", F.when(F.col("_prev").isNull() | (F.levenshtein("_key", "_prev") > max_edits), 1).otherwise(0)
-    )
+    # Another number is another product, however alike the rest.
+    keys = keys.withColumn("_numbers", F.regexp_replace("_key", "[^0-9]+", " "))
+    by_key = Window.partitionBy("stock_code").orderBy(F.trim("_numbers"), "_key")
+    starts = keys.withColumn("_prev", F.lag(F.struct("_key", "_numbers")).over(by_key))
+    differs = (F.trim("_numbers") != F.trim("_prev._numbers")) | (F.levenshtein("_key", "_prev._key") > max_edits)
+    starts = starts.withColumn("_new", F.when(F.col("_prev").isNull() | differs, 1).otherwise(0))
     grouped_keys = starts.withColumn(
         "group_no", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     ).select("stock_code", "_key", "group_no")
