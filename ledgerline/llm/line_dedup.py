@@ -4,15 +4,19 @@ Lines that are equal or nearly equal anywhere in the corpus form a group, of
 which one line stays: the first by document and position.
 
 1. Equal lines are brought together by hash.
-2. Each distinct line gets a MinHash signature: the least hashes of its
-   character shingles, taken where words start (the first characters of
-   three neighbouring words).
-3. Lines that share any two values of their signatures meet in a bucket, and
-   each is compared with the bucket's least and greatest line.  A bucket of any
-   size takes linear work; members of a group share many buckets.
-4. A pair is linked if the exact Jaccard similarity of all its five-character
+2. Each distinct line gets MinHash keys from the hashes of its character
+   shingles at word starts.  The hashes, in order, form a ring; a key is a run of neighbours
+   on it after a fixed point.  Two lines share a run as often as their shingles
+   agree.
+3. Lines with a common key meet in a bucket, and a small bucket is compared in
+   full.  Lines of a crowded one, such as different lines around one passage,
+   get more and longer keys, over freshly mixed hashes.
+4. What is crowded even then is mostly near copies.  Each line is compared with
+   the bucket's least one; those that no link joins to it are compared with the
+   whole bucket.
+5. A pair is linked if the exact Jaccard similarity of all its five-character
    shingles reaches the threshold.
-5. Connected components of the links are the groups.
+6. Connected components of the links are the groups.
 
 Lines under ``min_chars`` characters (headings, single words) repeat by chance
 and always stay.  Null texts stay null.  Rows with equal id and text count as
@@ -21,7 +25,7 @@ one document and keep the same lines.
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +33,11 @@ from pyspark.sql import functions as F
 from ledgerline.operators.components import connected_components
 from ledgerline.settings import ensure_checkpoint_dir
 
-SIGNATURE = 5
+#: Rings, keys from each and hashes in a key: for all lines, and for those of crowded buckets.
+#: At a similarity of 0.8 either misses fewer than one pair in a hundred.
+FIRST, LONGER = (1, 16, 4), (8, 6, 8)
+#: Buckets of up to so many lines are compared in full.
+CROWD = 16
 
 
 def _document(docs: DataFrame) -> Column:
@@ -42,41 +50,64 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return rows.where(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line"))
 
 
-def signature(words: str) -> Column:
-    """The least hashes of the character shingles at word starts; ``words`` names an array column."""
-    start = lambda i: F.substring(F.coalesce(F.get(F.col(words), i), F.lit("")), 1, 5)
-    found = F.transform(words, lambda word, i: F.xxhash64(F.substring(word, 1, 5), start(i + 1), start(i + 2)))
-    return F.slice(F.sort_array(F.array_distinct(found)), 1, SIGNATURE)
-
-
 def shingles(line: str) -> Column:
     """The hashes of a line's distinct five-character shingles."""
     found = F.regexp_extract_all(F.col(line), F.lit("(?s)(?=(.{5}))"), F.lit(1))
     return F.array_distinct(F.transform(found, lambda shingle: F.xxhash64(shingle)))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value made only once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def word_starts(line: str) -> Column:
+    """The hashes of the distinct character shingles at word starts."""
+
+    def of(words: Column) -> Column:
+        start = lambda i: F.substring(F.coalesce(F.get(words, i), F.lit("")), 1, 5)
+        return F.array_distinct(F.transform(words, lambda word, i: F.xxhash64(F.substring(word, 1, 5), start(i + 1), start(i + 2))))
+
+    return once(F.split(line, " "), of)
+
+
+def band_keys(hashes: Column, rings: int, points: int, size: int) -> Column:
+    """The distinct keys of a set of hashes: per ring, the ``size`` hashes that follow each of ``points`` even places."""
+    marks = [i * (2**64 // points) - 2**63 for i in range(points)]
+
+    def of(ring: int, own: Column) -> Column:
+        def keys(both: Column) -> Column:
+            # A mark's position counts the marks up to it and the hashes before it.
+            starts = [F.array_position(both["marked"], F.lit(mark).cast("bigint")).cast("int") - i for i, mark in enumerate(marks)]
+            return F.array(*[F.xxhash64(F.lit(ring), F.slice(both["ring"], start, size)) for start in starts])
+
+        def closed(row: Column) -> Column:
+            marked = F.sort_array(F.concat(row, F.array(*[F.lit(mark).cast("bigint") for mark in marks])))
+            return once(F.struct(F.concat(row, F.slice(row, 1, size)).alias("ring"), marked.alias("marked")), keys)
+
+        mixed = F.transform(own, lambda h: F.xxhash64(h, F.lit(ring))) if ring else own
+        return once(F.sort_array(mixed), closed)
+
+    return once(hashes, lambda own: F.array_distinct(F.concat(*[of(ring, own) for ring in range(rings)])))
+
+
 def jaccard(sets: Column) -> Column:
-    """Exact Jaccard similarity of the sets ``a`` and ``b`` of a struct, which is made only once."""
+    """Exact Jaccard similarity of the sets ``a`` and ``b`` of a struct."""
 
     def of(pair: Column) -> Column:
         both = F.size(F.array_intersect(pair["a"], pair["b"]))
-        return both / F.greatest(F.size(F.array_union(pair["a"], pair["b"])), F.lit(1))
+        return both / F.greatest(F.size(pair["a"]) + F.size(pair["b"]) - both, F.lit(1))
 
-    return F.get(F.transform(F.array(sets), of), F.lit(0))
+    return once(sets, of)
 
 
-def link_lines(lines: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) between the hashes of near equal lines; ``lines`` holds (hash, line), each once."""
-    # Words first: an expression inside the shingles' function would run for each word.
-    words = lines.select("hash", F.split("line", " ").alias("words"))
-    signed = words.select("hash", signature("words").alias("least")).checkpoint()
-    # A pair with a missing value would bring short lines together for nothing.
-    least = [F.get("least", F.lit(i)) for i in range(SIGNATURE)]
-    pairs = [F.when(b.isNotNull(), F.xxhash64(a, b)) for a, b in combinations(least, 2)]
-    keys = signed.select("hash", F.explode(F.array(*pairs)).alias("key")).where("key is not null")
-    ends = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
-    met = keys.join(ends, "key").select("hash", F.explode(F.array("low", "high")).alias("other"))
-    pairs = met.where("hash <> other").select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct()
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different hashes, the smaller first, each once."""
+    return rows.where("hash <> other").select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct()
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose lines are similar enough."""
     texts = pairs.join(lines.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a")
     texts = texts.join(lines.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
     # Lengths alone rule out many pairs before any shingle is made.
@@ -85,6 +116,41 @@ def link_lines(lines: DataFrame, threshold: float) -> DataFrame:
     return texts.where((shorter > 0.5 * threshold * longer) & (jaccard(sets) >= threshold)).select("a", "b")
 
 
+def _buckets(lines: DataFrame, bands: tuple[int, int, int]) -> DataFrame:
+    """(key, hash, n, low) of lines that share a key with others; ``n`` counts them, ``low`` is the least."""
+    signed = lines.select("hash", band_keys(word_starts("line"), *bands).alias("keys")).checkpoint()
+    keys = signed.select("hash", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("hash").alias("low")).where("n > 1")
+    return keys.join(shared, "key").checkpoint()
+
+
+def _all_pairs(buckets: DataFrame) -> DataFrame:
+    """All pairs within the buckets that aren't crowded."""
+    met = buckets.where(F.col("n") <= CROWD).groupBy("key").agg(F.collect_list("hash").alias("met"))
+    return _pairs(met.select(F.explode("met").alias("hash"), "met").select("hash", F.explode("met").alias("other")).where("hash < other"))
+
+
+def link_lines(lines: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that join the hashes of near equal lines; ``lines`` holds (hash, line), each once."""
+    buckets = _buckets(lines, FIRST)
+    pairs = _all_pairs(buckets)
+    crowd = buckets.where(F.col("n") > CROWD).select("hash").distinct()
+    if crowd.isEmpty():
+        return _verified(pairs, lines, threshold)
+    buckets = _buckets(lines.join(crowd, "hash"), LONGER)
+    crowded = buckets.where(F.col("n") > CROWD).select("key", "hash", "low")
+    pairs = pairs.union(_all_pairs(buckets)).union(_pairs(crowded.withColumnRenamed("low", "other"))).distinct()
+    links = _verified(pairs, lines, threshold).checkpoint()
+    if crowded.isEmpty():
+        return links
+    groups = connected_components(links).checkpoint()
+    own = groups.select(F.col("node").alias("hash"), F.col("component").alias("own"))
+    least = groups.select(F.col("node").alias("low"), F.col("component").alias("least"))
+    apart = crowded.join(own, "hash", "left").join(least, "low", "left").where(F.coalesce("own", "hash") != F.coalesce("least", "low"))
+    rest = apart.select("key", "hash").join(crowded.select("key", F.col("hash").alias("other")), "key")
+    return links.union(_verified(_pairs(rest).join(pairs, ["a", "b"], "left_anti"), lines, threshold))
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20) -> DataFrame:
     """(document, positions): the lines of each document that repeat one kept elsewhere."""
     ensure_checkpoint_dir(docs.sparkSession)
