@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import with_clean
+from ledgerline.operators.components import connected_components
 from ledgerline.operators.ordering import with_neighbour, with_running_sum
 from ledgerline.schema import PRICE_TYPE, RAW_COLUMNS, TOTAL_TYPE
 
@@ -268,15 +269,38 @@ def _name_key(c: Column) -> Column:
     return F.upper(F.regexp_replace(F.trim(c), r"\s+", " "))
 
 
+def _near_names(keys: DataFrame, max_edits: int) -> DataFrame:
+    """Links (a, b) between the nodes of a code's names with equal numbers and at most ``max_edits`` edits between them.
+
+    A name cut into ``max_edits + 1`` pieces keeps one of them whole under so
+    many edits, moved by no more places.  So only names that share a piece are
+    compared, and no pair is missed.
+    """
+    parts = max_edits + 1
+    size = F.length("_key")
+    place = keys.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+
+    def piece(length: Column, shift: Column) -> Column:
+        start = F.floor(F.col("_part") * length / parts).cast("int")
+        end = F.floor((F.col("_part") + 1) * length / parts).cast("int")
+        return F.when(start + shift >= 0, F.substring("_key", start + shift + 1, end - start))
+
+    shorter = place.select("stock_code", "_numbers", "_part", size.alias("_size"), piece(size, F.lit(0)).alias("_piece"), F.col("_node").alias("a"), F.col("_key").alias("_key_a"))
+    probes = place.withColumn("_size", F.explode(F.sequence(F.greatest(size - max_edits, F.lit(0)), size)))
+    probes = probes.withColumn("_shift", F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))))
+    longer = probes.select("stock_code", "_numbers", "_part", "_size", piece(F.col("_size"), F.col("_shift")).alias("_piece"), F.col("_node").alias("b"), F.col("_key").alias("_key_b"))
+    met = shorter.join(longer, ["stock_code", "_numbers", "_part", "_size", "_piece"]).where("a <> b")
+    return met.where(F.levenshtein("_key_a", "_key_b") <= max_edits).select("a", "b").distinct()
+
+
 def description_near_duplicates(raw: DataFrame, max_edits: int = 2) -> DataFrame:
     """Group each stock code's descriptions that differ only by spelling, spacing or case.
 
-    Descriptions are keyed without case or extra spaces; within a code the
-    distinct keys are sorted and a key joins the previous key's group when
-    it holds the same numbers and is at most ``max_edits`` edits apart (sorted neighbourhood, so
-    only neighbours are compared).  Each group's name is its description on
-    the most lines (ties: smallest).  Windows here run over one code's
-    distinct descriptions, not its lines.
+    Descriptions are keyed without case or extra spaces.  Within a code, keys
+    that hold the same numbers and are at most ``max_edits`` edits apart are
+    linked, and linked keys form a group.  Each group's name is its
+    description on the most lines (ties: smallest).  Windows here run over one
+    code's distinct descriptions, not its lines.
     """
     lines = raw.filter(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
     variants = lines.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("_lines"))
@@ -284,13 +308,10 @@ def description_near_duplicates(raw: DataFrame, max_edits: int = 2) -> DataFrame
     keys = keyed.groupBy("stock_code", "_key").agg(F.sum("_lines").alias("_key_lines"))
     # Another number is another product, however alike the rest.
     keys = keys.withColumn("_numbers", F.regexp_replace("_key", "[^0-9]+", " "))
-    by_key = Window.partitionBy("stock_code").orderBy(F.trim("_numbers"), "_key")
-    starts = keys.withColumn("_prev", F.lag(F.struct("_key", "_numbers")).over(by_key))
-    differs = (F.trim("_numbers") != F.trim("_prev._numbers")) | (F.levenshtein("_key", "_prev._key") > max_edits)
-    starts = starts.withColumn("_new", F.when(F.col("_prev").isNull() | differs, 1).otherwise(0))
-    grouped_keys = starts.withColumn(
-        "group_no", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    ).select("stock_code", "_key", "group_no")
+    keys = keys.select("stock_code", "_key", F.trim("_numbers").alias("_numbers"), F.concat_ws("\n", "stock_code", "_key").alias("_node"))
+    groups = connected_components(_near_names(keys, max_edits)).withColumnRenamed("node", "_node")
+    by_group = Window.partitionBy("stock_code").orderBy(F.coalesce("component", "_node"))
+    grouped_keys = keys.join(groups, "_node", "left").select("stock_code", "_key", F.dense_rank().over(by_group).alias("group_no"))
     members = keyed.join(grouped_keys, ["stock_code", "_key"])
     names = members.groupBy("stock_code", "group_no").agg(
         F.min_by("description", F.struct(-F.col("_lines"), F.col("description"))).alias("canonical_description"),

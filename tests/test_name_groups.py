@@ -12,3 +12,10 @@ def test_numbers_keep_names_apart(spark):
     for row in description_near_duplicates(raw).collect():
         groups.setdefault(row.group_no, set()).add(row.description)
     assert sorted(map(sorted, groups.values())) == [["SET 3  MUG", "SET 3 MUGS"], ["SET 4 MUGS", "set 4 mugs"]]
+
+
+def test_a_name_that_sorts_between_two_variants_does_not_part_them(spark):
+    names = ["WHITE HEART LAMP", "HWITE HEART LAMP", "RED CLOCK", "WHITE HEART LAMPS"]
+    raw = spark.createDataFrame([("A", name) for name in names], "stock_code string, description string")
+    group = {row.description: row.group_no for row in description_near_duplicates(raw).collect()}
+    assert group[names[0]] == group[names[1]] == group[names[3]] != group[names[2]]
