@@ -4,8 +4,8 @@ Lines that are equal or nearly equal anywhere in the corpus form a group, of
 which one line stays: the first by document and position.
 
 1. Equal lines are brought together by hash.
-2. Each distinct line gets MinHash keys from the hashes of its character
-   shingles at word starts.  The hashes, in order, form a ring; a key is a run of neighbours
+2. Each distinct line gets MinHash keys from the hashes of its five-character
+   shingles.  The hashes, in order, form a ring; a key is a run of neighbours
    on it after a fixed point.  Two lines share a run as often as their shingles
    agree.
 3. Lines with a common key meet in a bucket, and a small bucket is compared in
@@ -61,16 +61,6 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def word_starts(line: str) -> Column:
-    """The hashes of the distinct character shingles at word starts."""
-
-    def of(words: Column) -> Column:
-        start = lambda i: F.substring(F.coalesce(F.get(words, i), F.lit("")), 1, 5)
-        return F.array_distinct(F.transform(words, lambda word, i: F.xxhash64(F.substring(word, 1, 5), start(i + 1), start(i + 2))))
-
-    return once(F.split(line, " "), of)
-
-
 def band_keys(hashes: Column, rings: int, points: int, size: int) -> Column:
     """The distinct keys of a set of hashes: per ring, the ``size`` hashes that follow each of ``points`` even places."""
     marks = [i * (2**64 // points) - 2**63 for i in range(points)]
@@ -110,15 +100,13 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame
     """The pairs whose lines are similar enough."""
     texts = pairs.join(lines.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a")
     texts = texts.join(lines.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
-    # Lengths alone rule out many pairs before any shingle is made.
-    shorter, longer = F.least(F.length("line_a"), F.length("line_b")), F.greatest(F.length("line_a"), F.length("line_b"))
     sets = F.struct(shingles("line_a").alias("a"), shingles("line_b").alias("b"))
-    return texts.where((shorter > 0.5 * threshold * longer) & (jaccard(sets) >= threshold)).select("a", "b")
+    return texts.where(jaccard(sets) >= threshold).select("a", "b")
 
 
 def _buckets(lines: DataFrame, bands: tuple[int, int, int]) -> DataFrame:
     """(key, hash, n, low) of lines that share a key with others; ``n`` counts them, ``low`` is the least."""
-    signed = lines.select("hash", band_keys(word_starts("line"), *bands).alias("keys")).checkpoint()
+    signed = lines.select("hash", band_keys(shingles("line"), *bands).alias("keys")).checkpoint()
     keys = signed.select("hash", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("hash").alias("low")).where("n > 1")
     return keys.join(shared, "key").checkpoint()
