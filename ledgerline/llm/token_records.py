@@ -86,6 +86,8 @@ class Encoder:
     Such a tokenizer puts a lone space with the word after it and a lone line
     end by itself, and parts letters from marks, so texts can be cut there.
     All else stays inside a piece, which the library splits by its own rules.
+    A text that holds one of the added tokens (such as an end mark) goes to the
+    library whole.
     """
 
     def __init__(self, model: str):
@@ -93,7 +95,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.words = WordIds(self._encode)
         # The library's letters for bytes: printable characters stand for themselves, the others for those from U+0100 on.
@@ -118,6 +120,18 @@ class Encoder:
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row and each text's count."""
+        ids, counts = self._by_pieces(texts)
+        data, bounds = texts.data.tobytes(), texts.bounds
+        whole = [i for i in range(len(texts)) if any(data.find(t, bounds[i], bounds[i + 1]) >= 0 for t in self.added)] if any(t in data for t in self.added) else []
+        if whole:
+            own = np.split(ids, np.cumsum(counts)[:-1])
+            for i in whole:
+                text = data[bounds[i] : bounds[i + 1]].decode("utf-8", "replace")
+                own[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+            ids, counts = np.concatenate(own), np.array([len(o) for o in own])
+        return ids, counts
+
+    def _by_pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         data = texts.data
         if not len(data):
             return self.words(texts, np.zeros(0, bool))
