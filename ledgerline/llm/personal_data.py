@@ -2,7 +2,7 @@
 
 Emails, network addresses, card and phone numbers in their usual form are found
 by pattern and check.  Other strings with digits or an @ (account numbers,
-access tokens, odd addresses) are candidates.  Four labelers vote on each: a
+access tokens, odd addresses) are candidates; numbers written in groups are one.  Four labelers vote on each: a
 pattern, a gazetteer of provider and domain names, the words before it, and its
 length.  How often each combination of votes and traits occurs is counted over
 all texts.  Expectation-maximisation on these counts estimates how reliable each
@@ -39,7 +39,11 @@ GAZETTEER = re.compile(r"(?i)(gmail|outlook|yahoo|proton|mail|\.com|\.org|\.net|
 #: Words before a string that speak for and against personal data.
 SPEAKS_FOR = re.compile(r"(?i)\b(token|key|password|secret|account|iban|card|phone|tel|mobile|mail|ip|ssn|passport)\b[^\w]*\Z")
 SPEAKS_AGAINST = re.compile(r"(?i)\b(version|licensed under [\w -]*|chapter|page|year|section|no)\b[^\w]*\Z")
-_STRONG = re.compile(r"[^@\s]+@[^@\s]+|[0-9a-f]{16,}|[0-9][0-9 ./-]{7,}[0-9]")
+_STRONG = re.compile(r"[^@\s]+@[^@\s]+|[0-9a-f]{16,}|\(?[0-9][0-9 ()./-]{7,}[0-9]|[A-Z]{2}[0-9]{2}[A-Z0-9 ]{11,}")
+#: Numbers written in groups: an international account number, or the first group of another and one that follows.
+_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_GROUP = re.compile(r"\(?[0-9]++(?:[./-][0-9]++)*+\)?")
+_NEXT_GROUP = re.compile(r" [0-9]++(?:[./-][0-9]++)*+(?![^\s\"'.,;:!?)*#%&$|])")
 
 
 def _luhn(digits: str) -> bool:
@@ -74,7 +78,7 @@ def exact_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Strings between white space or quotes that hold a digit or an @."""
+    """Strings between white space or quotes that hold a digit or an @; groups of digits parted by single spaces are one."""
     at = 0
     while hint := _HINT.search(text, at):
         start = hint.start()
@@ -82,12 +86,28 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
             start -= 1
         stop = _SPACE.search(text, hint.end())
         at = stop.start() if stop else len(text)
+        if account := _ACCOUNT.match(text, start):
+            at = account.end()
+        elif _GROUP.fullmatch(text, start, at):
+            while group := _NEXT_GROUP.match(text, at):
+                at = group.end()
         end = at
         while end > start + 1 and text[end - 1] in ".,;:!?)*#%&$|":
             end -= 1
         yield start, end
 
 
+def uncovered(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """Candidates apart from the spans ``taken``; of groups that touch one, those that don't."""
+    apart = lambda a, b: not any(a < e and s < b for _, s, e in taken)
+    for start, end in candidates(text):
+        if apart(start, end):
+            yield start, end
+        else:
+            parts = [(start + m.start(), start + m.end()) for m in re.finditer(r"\S+", text[start:end])]
+            yield from (p for p in parts if apart(*p) and _HINT.search(text, *p))
+
+
 def votes(text: str, start: int, end: int) -> list[int]:
     """What each labeler says: 1 personal, -1 not, 0 nothing."""
     own, before = text[start:end], text[max(0, start - 40) : start]
@@ -165,7 +185,7 @@ def find_spans(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             for text in batch.column(1).to_pylist():
                 text = text or ""
                 exact.append(exact_spans(text))
-                free = [(a, b) for a, b in candidates(text) if not any(a < e and s < b for _, s, e in exact[-1])]
+                free = list(uncovered(text, exact[-1]))
                 keep = _spread(np.array([traits(text, a, b) for a, b in free])) @ weights > 0 if free else []
                 added.append([("other", a, b) for (a, b), yes in zip(free, keep) if yes])
             lists = [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in rows], span) for rows in (exact, added)]
