@@ -1,7 +1,8 @@
 """Document quality by supervised subword embeddings.
 
 Each text is the average of learned vectors of its features: hashed words,
-pairs of neighbouring words, and the character n-grams inside words.  A softmax
+pairs of neighbouring words, whether a word comes twice in a row, and the
+character n-grams inside words.  A softmax
 layer on the average gives the chance of each label.  Vectors and layer are
 trained together by stochastic gradient descent in numpy, on a bounded number
 of labelled texts.  As the layer is linear, scoring needs just one number per
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import SPACE, Texts, mix, slices, span_hashes
+from ledgerline.llm.texts import SPACE, Texts, mix, slices, span_hashes, windows
 
 BUCKETS = 1 << 18
 GRAMS = (3, 4)
@@ -34,10 +35,11 @@ def features(part: Texts) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, first = part.words()
     words = span_hashes(data, starts, ends)
     rows = np.repeat(np.arange(len(part)), np.diff(first))
-    # Whether a word comes again right away tells more than which words neighbour.
+    # Whether a word comes again right away is a feature of its own, as it holds for words never seen in training.
     together = rows[1:] == rows[:-1]
     again = words[1:][together] == words[:-1][together]
-    found, where = [words, mix(again.astype(np.uint64) + np.uint64(77))], [rows, rows[1:][together]]
+    beside = rows[1:][together]
+    found, where = [words, mix(again.astype(np.uint64) + np.uint64(77)), windows(words, 2)[together]], [rows, beside, beside]
     code = data.astype(np.uint64)
     spaces = np.concatenate([[0], np.cumsum(SPACE[data])])
     for size in GRAMS:
