@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     decontamination,
+    lexical_search,
     line_dedup,
     page_wrappers,
     personal_data,
@@ -101,3 +102,8 @@ def write_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     return piece_transducer.encode_pieces(_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, with their scores."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
