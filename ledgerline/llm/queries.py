@@ -21,6 +21,7 @@ from ledgerline.llm import (
     piece_transducer,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     shards,
     simhash,
     token_records,
@@ -104,6 +105,12 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return piece_transducer.encode_pieces(_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all strings of 400 bytes that stand elsewhere too are removed, and the rest's checksum."""
+    out = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty documents that match each benchmark item best, with their scores."""
     return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
