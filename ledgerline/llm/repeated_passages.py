@@ -5,9 +5,9 @@ somewhere else, in the same document or another.  All strings are judged on the
 texts as given, so every copy goes, the first too.
 
 1. Each such string has an anchor: the least eight-byte gram, by hash, of its first
-   half.  Equal strings have it at the same place, and neighbouring ones mostly
+   three quarters.  Equal strings have it at the same place, and neighbouring ones mostly
    share it, so the starts with one anchor form a range.  From the anchor on, a
-   part as long as the second half (the core) is in all strings of the range.  It
+   part as long as the last quarter (the core) is in all strings of the range.  It
    is hashed; a range whose core is nowhere else can't repeat.  This leaves a
    small part of the suffixes to sort.
 2. Ranges that are equal from their first to their last byte repeat as a whole.
@@ -19,8 +19,8 @@ texts as given, so every copy goes, the first too.
    known to equal the last one out.  Mostly these lengths decide; else bytes are
    compared from there on.  They also tell how far neighbours agree, which with
    the bytes before the anchor gives the strings that a range shares with another.
-5. Where more than ``CROWD`` different ranges share a core, such as different
-   sentences around one phrase, all their strings are counted by hash instead.
+5. Where more than ``CROWD`` different ranges share a core, all their strings are
+   counted by hash instead, so that no task gets them all.
 
 A null or empty text is zero bytes long.  Repeated rows count as documents of
 their own, so all their strings repeat.  Documents are told apart by a 64-bit
@@ -40,8 +40,8 @@ from ledgerline.llm.texts import Texts, mix, slices, span_hashes
 from ledgerline.settings import ensure_checkpoint_dir
 
 GRAM = 8
-#: Different ranges around one core that are merged; more are counted.
-CROWD = 16
+#: Different ranges around one core that are merged in one task; more are counted.
+CROWD = 20_000
 #: Bytes of suffixes that a task sorts at a time, and suffixes that a task merges.
 RUN_BYTES, MERGED = 32 << 20, 50_000
 
@@ -49,7 +49,7 @@ RUN_BYTES, MERGED = 32 << 20, 50_000
 def start_ranges(part: Texts, length: int) -> tuple[np.ndarray, ...]:
     """Per range of starts: its text, first and last start and anchor in ``part.data``, the hash of its core, and of all its bytes."""
     data, size = part.data, len(part.data)
-    reach = min(length - GRAM + 1, length // 2)
+    reach = min(length - GRAM + 1, length * 3 // 4)
     at = np.arange(size)
     starts = np.flatnonzero(at + length <= np.repeat(part.bounds[1:], np.diff(part.bounds)))
     if not len(starts):
@@ -137,22 +137,32 @@ def merge_runs(runs: list[list[tuple[int, bytes]]]) -> Iterator[tuple[int, bytes
             node //= 2
 
 
-def shared_starts(group: list[tuple[int, bytes]], length: int) -> list[set[tuple[int, int]]]:
-    """For ranges with one core, the strings that each shares with another, as most and least bytes before the anchor.
+def shared_strings(same: list[int], before: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of ranges with one core, the strings that are in two or more: range, and least and most bytes before the anchor.
 
-    ``group`` has, in order of the suffixes, the length each shares with the one
-    before, and the bytes before its anchor, last first.
+    The ranges are in order of their suffixes; ``same`` tells how much each shares
+    with the one before, ``before`` has the bytes before its anchor, last first.
     """
-    found: list[set[tuple[int, int]]] = [set() for _ in group]
-    for i, (_, before) in enumerate(group):
-        ahead = length
-        for j in range(i + 1, len(group)):
-            ahead = min(ahead, group[j][0])
-            most = common(before, group[j][1])
-            if most + ahead >= length:
-                found[i].add((most, length - ahead))
-                found[j].add((most, length - ahead))
-    return found
+    n = len(same)
+    order = sorted(range(n), key=before.__getitem__)
+    back = np.array([0, *(common(before[a], before[b]) for a, b in zip(order, order[1:]))])
+    ahead, place = np.array([0, *same[1:]]), np.argsort(order)
+    sizes = np.arange(max(0, length - ahead.max()), back.max() + 1)
+    again = np.zeros((len(sizes) + 2, n), bool)
+    step = max(1, 2_000_000 // n)
+    for i in range(0, len(sizes), step):
+        some = sizes[i : i + step, None]
+        # Ranges share a string if they agree far enough both ways: neighbours in either order that do are one group.
+        groups = np.cumsum(ahead < length - some, 1) * (n + 1) + np.cumsum(back < some, 1)[:, place]
+        by_group = np.argsort(groups, 1)
+        groups = np.take_along_axis(groups, by_group, 1)
+        equal = np.zeros((len(some), n + 1), bool)
+        equal[:, 1:-1] = groups[:, 1:] == groups[:, :-1]
+        np.put_along_axis(again[i + 1 : i + 1 + len(some)], by_group, equal[:, 1:] | equal[:, :-1], 1)
+    change = np.diff(again.astype(np.int8), axis=0).T
+    (which, first), (_, end) = np.nonzero(change == 1), np.nonzero(change == -1)
+    least = sizes[0] if len(sizes) else 0
+    return which, least + first, least + end - 1
 
 
 _RUN = "part int, same array<int>, rest array<binary>, before array<binary>, document array<bigint>, anchor array<bigint>"
@@ -197,15 +207,15 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
     """(document, low, high): the starts that the merged ranges share with another."""
 
     def merge(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        out: list[tuple[int, int, int]] = []
+        rows = table.select(["same", "rest", "before", "document", "anchor"]).to_pylist()
+        found: list[np.ndarray] = [np.zeros((3, 0), np.int64)]
         group: list[tuple[int, int, int]] = []
 
         def close() -> None:
-            lists = [(same - 8, rows[run]["before"][place]) for same, run, place in group]
-            for (_, run, place), shared in zip(group, shared_starts(lists, length)):
-                at = rows[run]["anchor"][place]
-                out.extend((rows[run]["document"][place], at - most, at - least) for most, least in shared)
+            if len(group) > 1:
+                which, least, most = shared_strings([same - 8 for same, _, _ in group], [rows[run]["before"][at] for _, run, at in group], length)
+                document, anchor = (np.array([rows[run][c][at] for _, run, at in group])[which] for c in ("document", "anchor"))
+                found.append(np.stack([document, anchor - most, anchor - least]))
             group.clear()
 
         for same, _, run, place in merge_runs([list(zip(row["same"], row["rest"])) for row in rows]):
@@ -213,8 +223,7 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
                 close()
             group.append((same, run, place))
         close()
-        columns = list(zip(*out)) or [()] * 3
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["document", "low", "high"])
+        return pa.table(list(np.concatenate(found, 1)), names=["document", "low", "high"])
 
     return runs.groupBy("part").applyInArrow(merge, "document bigint, low bigint, high bigint")
 
