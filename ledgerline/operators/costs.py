@@ -16,6 +16,19 @@ def cost_periods(costs: DataFrame) -> DataFrame:
     return dated.select("stock_code", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), "unit_cost")
 
 
+def with_unit_cost(lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """``lines`` with the ``unit_cost`` of each one's product on its day, NULL where none is known.
+
+    Only the distinct products and days meet the cost periods.
+    """
+    dated = lines.withColumn("_day", F.to_date("invoice_date"))
+    periods = cost_periods(costs).withColumnRenamed("stock_code", "code")
+    applies = (F.col("stock_code") == F.col("code")) & (F.col("_day") >= F.col("valid_from"))
+    applies &= F.col("valid_to").isNull() | (F.col("_day") < F.col("valid_to"))
+    known = dated.select("stock_code", "_day").distinct().join(periods, applies).select("stock_code", "_day", "unit_cost")
+    return dated.join(known, ["stock_code", "_day"], "left").select(*lines.columns, "unit_cost")
+
+
 def product_margin_by_month(clean: DataFrame, costs: DataFrame) -> DataFrame:
     """Monthly revenue, and its part with a known cost less that cost, per stock code.
 

@@ -19,6 +19,7 @@ from ledgerline.operators.cleaning import valid_line
 from ledgerline.schema import TOTAL_TYPE
 from ledgerline.sources.tables import read_line_feed, read_table, table_path
 from ledgerline.streaming import feed as feed_jobs
+from ledgerline.streaming.alerts import BelowCostAlerts
 from ledgerline.streaming.blocks import BATCH, BlockTable
 from ledgerline.streaming.landing import arrival_cuts, export_workbooks, replay_feed
 
@@ -72,6 +73,15 @@ def stream_customer_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_jobs.customer_sessions(_first_copies(spark, source_dir, "customer_sessions", ["session_lines"]))
 
 
+def stream_below_cost_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An alert for each line that sells a product below its purchase cost."""
+    root = _run_root(spark, "below_cost")
+    tables = feed_jobs.first_copy_tables(spark, f"{root}/tables", [])
+    alerts = BelowCostAlerts(tables, read_table(spark, table_path(source_dir, "product_costs")), f"{root}/alerts")
+    tables.run_stream(_landed_feed(spark, source_dir, root), f"{root}/checkpoint")
+    return alerts.read()
+
+
 def stream_upsert_clean_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """A clean line table kept current by upserting each micro-batch of the feed."""
     root = _run_root(spark, "upsert_clean_lines")
@@ -266,3 +276,11 @@ SELECT customer_id, min(invoice_date) AS session_start, max(invoice_date) AS ses
        CAST(sum(quantity * unit_price) AS DECIMAL(31,2)) AS revenue
 FROM n GROUP BY customer_id, sid
 """
+
+STREAM_BELOW_COST_ALERTS_SQL = _FIRST_COPIES + """
+, c AS (SELECT stock_code, valid_from, max(unit_cost) AS unit_cost FROM product_costs GROUP BY 1, 2)
+SELECT line_id, v.stock_code, invoice_date, quantity, unit_price, c.unit_cost,
+       CAST(quantity * (c.unit_cost - unit_price) AS DECIMAL(21,2)) AS loss
+FROM v ASOF JOIN c ON v.stock_code = c.stock_code AND CAST(v.invoice_date AS DATE) >= c.valid_from
+WHERE unit_price < c.unit_cost
+"""

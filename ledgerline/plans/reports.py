@@ -21,6 +21,7 @@ from ledgerline.operators import (
     products,
     profiling,
     reconciliation,
+    returns,
     series,
     similarity,
     timeseries,
@@ -291,3 +292,7 @@ def product_master(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.monthly_revenue_restatements(read_line_feed(spark, table_path(source_dir, "line_feed")))
+
+
+def match_returns_to_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return returns.match_returns_to_sales(raw_lines(spark, source_dir))

@@ -26,6 +26,7 @@ CASES = [
     (feeds.stream_late_lines_quarantine, feeds.STREAM_LATE_LINES_QUARANTINE_SQL),
     (feeds.stream_daily_top_products, feeds.STREAM_DAILY_TOP_PRODUCTS_SQL),
     (feeds.stream_customer_sessions, feeds.STREAM_CUSTOMER_SESSIONS_SQL),
+    (feeds.stream_below_cost_alerts, feeds.STREAM_BELOW_COST_ALERTS_SQL),
 ]
 
 
