@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import settings
-from ledgerline.operators import cleaning, marts, profiling, reconciliation, series
-from ledgerline.plans.loading import load_workbooks
+from ledgerline.operators import cleaning, marts, profiling, reconciliation, series, star
+from ledgerline.plans.loading import staged_workbook_lines
 from ledgerline.plans.reports import raw_lines
 from ledgerline.schema import MART_NAMES, MART_SCHEMAS, RAW_SCHEMA, TOTAL_TYPE
 from ledgerline.sources import files as text_files
+from ledgerline.sources.releases import Release
 from ledgerline.sources.tables import read_line_feed, read_table, replace_table, table_path
 
 
@@ -181,27 +182,43 @@ def chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Workbooks to raw table, raw profile, clean table, marts and chart data, in order.
 
-    Each stage runs to completion before the next starts, so the first
-    failing stage stops the run.  Returns one row per written table.
+    Every stage writes into the folder of a new release and runs to completion
+    before the next starts.  Readers see the new tables only once all are there,
+    so a failing stage leaves the old ones as they were.  The report files are
+    replaced last.  Returns one row per written table.
     """
-    root = settings.work_root(spark)
+    release = Release(spark, settings.work_root(spark))
     files = read_table(spark, table_path(source_dir, "workbook_files"))
-    raw = load_workbooks(
-        files, f"{root}/staging/refresh_lines", settings.qualified("raw_invoice_lines"),
-        settings.table_location(spark, "raw_invoice_lines"),
-    )
-    replace_table(profiling.profile_report(raw), settings.qualified("raw_profile"),
-                  settings.table_location(spark, "raw_profile"))
-    clean = publish_clean(
-        raw, settings.qualified("clean_invoice_lines"), settings.table_location(spark, "clean_invoice_lines")
-    )
-    prefix, tables_dir, csv_dir = _published_folders(spark)
-    mart_counts = publish_marts(clean, prefix, tables_dir, csv_dir)
-    mart_rows = mart_counts.collect()
-    replace_table(chart_series_from_csv(spark, csv_dir), settings.qualified("chart_series"),
-                  settings.table_location(spark, "chart_series"))
-    rows = [("raw", raw.count()), ("clean", clean.count())] + [(r.mart_name, r.row_count) for r in mart_rows]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    raw = release.write(staged_workbook_lines(files, f"{release.folder}/workbook_lines"), settings.qualified("raw_invoice_lines"))
+    release.write(profiling.profile_report(raw), settings.qualified("raw_profile"))
+    clean = release.write(cleaning.clean_lines(raw), settings.qualified("clean_invoice_lines"))
+    tables = {"raw": raw, "clean": clean}
+    for name in MART_NAMES:
+        tables[name] = release.write(marts.MARTS[name](clean), settings.qualified(name))
+        text_files.write_report_csv(tables[name].orderBy(*_mart_order(name)), f"{release.folder}/reports/{name}")
+    release.write(chart_series_from_csv(spark, f"{release.folder}/reports"), settings.qualified("chart_series"))
+    release.switch()
+    _, _, csv_dir = _published_folders(spark)
+    for name in MART_NAMES:
+        text_files.write_report_csv(tables[name].orderBy(*_mart_order(name)), f"{csv_dir}/{name}")
+    return spark.createDataFrame([(name, table.count()) for name, table in tables.items()], "table_name string, row_count bigint")
+
+
+def publish_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the fact table and its dimensions together; one row per table with its size."""
+    settings.ensure_checkpoint_dir(spark)
+    release = Release(spark, settings.work_root(spark))
+    clean = release.stage(cleaning.clean_lines(raw_lines(spark, source_dir)), "clean_lines")
+    tables = {}
+    for name in star.DIMENSIONS:
+        table = settings.qualified(f"dim_{name}")
+        previous = spark.table(table) if spark.catalog.tableExists(table) else None
+        tables[name] = release.write(star.dimension(clean, name, previous), table)
+    tables["date"] = release.write(star.date_dimension(clean), settings.qualified("dim_date"))
+    facts = release.write(star.facts(clean, tables), settings.qualified("fact_sales"))
+    release.switch()
+    counts = [("fact_sales", facts.count()), *[(f"dim_{name}", table.count()) for name, table in tables.items()]]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 CLEAN_INVOICE_LINES_SQL = cleaning.CLEAN_LINES_SQL
@@ -237,3 +254,11 @@ SELECT chart, CAST(position AS INTEGER) AS position, label, CAST(value AS DECIMA
 ) t
 WHERE chart IN ('monthly_trend', 'orders_by_hour') OR position <= 10
 """)
+
+PUBLISH_STAR_SCHEMA_SQL = cleaning.with_clean("""
+SELECT 'fact_sales' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM clean
+UNION ALL SELECT 'dim_product', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT stock_code, description FROM clean) t
+UNION ALL SELECT 'dim_customer', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT customer_id FROM clean) t
+UNION ALL SELECT 'dim_country', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT country FROM clean) t
+UNION ALL SELECT 'dim_date', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT CAST(invoice_date AS DATE) FROM clean) t
+""")
