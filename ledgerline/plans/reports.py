@@ -16,6 +16,7 @@ from ledgerline.operators import (
     costs,
     customers,
     identity,
+    lifetime_value,
     marts,
     models,
     products,
@@ -296,3 +297,7 @@ def monthly_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFr
 
 def match_returns_to_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return returns.match_returns_to_sales(raw_lines(spark, source_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifetime_value.customer_lifetime_value(clean_lines(spark, source_dir))
