@@ -1,12 +1,12 @@
 """Spreadsheet workbooks (.xlsx) as rows, decoded on the executors.
 
 Workbooks are rows of a files table (name, modification time, bytes), or
-files in a folder read with Spark's ``binaryFile`` source.  Files are hashed
-over tasks and each task unzips its workbooks and walks every sheet with a
-streaming XML parser, emitting one text row per non-blank sheet row.  Only
+files in a folder read with Spark's ``binaryFile`` source.  A workbook is
+first taken apart into one workbook per sheet, so that each sheet is a task of its
+own.  It is walked with a streaming XML parser that forgets what it has passed,
+emitting one text row per non-blank sheet row, a bounded number at a time.  Only
 cell values are decoded: shared and inline strings, numbers as written, and
-absent cells as NULL.  A workbook cannot be split, so parallelism comes from
-many files.  Header cells are mapped to canonical column names per sheet, so
+absent cells as NULL.  A sheet cannot be split.  Header cells are mapped to canonical column names per sheet, so
 sheets and files may use different header layouts.
 """
 
@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import io
 import re
+import shutil
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -37,6 +39,8 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+#: Rows that a task holds decoded.
+BATCH_ROWS = 10_000
 
 # One decoded sheet row: where it came from, then the canonical columns as text.
 SHEET_ROW_SCHEMA = T.StructType(
@@ -73,7 +77,7 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
 
 
 def _sheets(book: zipfile.ZipFile) -> list[tuple[str, str]]:
-    """(sheet name, member path) in workbook order."""
+    """(sheet name, member path) in workbook order, of the sheets whose content is there."""
     rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
     targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG}Relationship")}
     workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
@@ -82,7 +86,24 @@ def _sheets(book: zipfile.ZipFile) -> list[tuple[str, str]]:
         target = targets[sheet.get(f"{_REL}id")]
         path = target.lstrip("/") if target.startswith("/") else "xl/" + target
         out.append((sheet.get("name"), path))
-    return out
+    return [(name, path) for name, path in out if path in book.namelist()]
+
+
+def split_workbook(content: bytes) -> Iterator[bytes]:
+    """For each sheet, the workbook with the content of that sheet only."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        sheets = [path for _, path in _sheets(book)]
+        if len(sheets) < 2:
+            yield content
+            return
+        about = [name for name in ("xl/workbook.xml", "xl/_rels/workbook.xml.rels", "xl/sharedStrings.xml") if name in book.namelist()]
+        for path in sheets:
+            out = io.BytesIO()
+            with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as part:
+                for name in [*about, path]:
+                    with book.open(name) as source, part.open(name, "w", force_zip64=True) as target:
+                        shutil.copyfileobj(source, target)
+            yield out.getvalue()
 
 
 def _cell_value(cell, shared: list[str]) -> str | None:
@@ -100,8 +121,11 @@ def _cell_value(cell, shared: list[str]) -> str | None:
 
 def _sheet_rows(stream, shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
     """(row number, {column index: value}) for each row element; a row without a number follows the one before."""
-    row_no = 0
-    for _, node in ElementTree.iterparse(stream):
+    row_no, sheet = 0, None
+    for event, node in ElementTree.iterparse(stream, ("start", "end")):
+        if event == "start":
+            sheet = node if sheet is None and node.tag == f"{_MAIN}sheetData" else sheet
+            continue
         if node.tag != f"{_MAIN}row":
             continue
         cells: dict[int, str] = {}
@@ -115,7 +139,7 @@ def _sheet_rows(stream, shared: list[str]) -> Iterator[tuple[int, dict[int, str]
                 cells[position] = value
             position += 1
         row_no = int(node.get("r") or row_no + 1)
-        node.clear()
+        sheet.clear()
         yield row_no, cells
 
 
@@ -146,15 +170,19 @@ def decode_workbook(name: str, content: bytes, aliases: dict[str, str] | None =
                 yield (name, sheet_name, row_no, *[values.get(c) for c in RAW_COLUMNS])
 
 
+def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(len(batch)):
+            for number, part in enumerate(split_workbook(batch.column("content")[i].as_py())):
+                yield pa.RecordBatch.from_arrays([batch.column("file_name").slice(i, 1), pa.array([number]), pa.array([part], pa.binary())], names=["file_name", "number", "content"])
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [f.name for f in SHEET_ROW_SCHEMA.fields]
     for batch in batches:
-        files = batch.column("file_name").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for name, content in zip(files, contents):
-            rows = list(decode_workbook(name, content))
-            if rows:
-                columns = list(zip(*rows))
+        for i in range(len(batch)):
+            for rows in batched(decode_workbook(batch.column("file_name")[i].as_py(), batch.column("content")[i].as_py()), BATCH_ROWS):
+                columns = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(col, type=pa.int64() if i == 2 else pa.string()) for i, col in enumerate(columns)],
                     names=names,
@@ -174,11 +202,11 @@ def read_workbook_folder(spark: SparkSession, folder: str, pattern: str = "*.xls
 def workbook_rows(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every non-blank data row of every sheet of every workbook, as canonical text columns.
 
-    Files are hash-distributed over tasks so that many workbooks decode in
+    Files, then sheets, are hash-distributed over tasks so that many decode in
     parallel: ``partitions`` tasks when given, otherwise as many as adaptive
-    execution derives from the bytes shuffled (large files stay apart, small
+    execution derives from the bytes shuffled (large ones stay apart, small
     ones share a task).
     """
-    files = files.select("file_name", "content")
-    spread = files.repartition(partitions, "file_name") if partitions else files.repartition("file_name")
-    return spread.mapInArrow(_decode_batches, SHEET_ROW_SCHEMA)
+    spread = lambda df, *keys: df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    sheets = spread(files.select("file_name", "content"), "file_name").mapInArrow(_split_batches, "file_name string, number bigint, content binary")
+    return spread(sheets, "file_name", "number").select("file_name", "content").mapInArrow(_decode_batches, SHEET_ROW_SCHEMA)
