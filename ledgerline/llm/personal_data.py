@@ -18,6 +18,7 @@ exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,7 +100,20 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
 
 def uncovered(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
     """Candidates apart from the spans ``taken``; of groups that touch one, those that don't."""
-    apart = lambda a, b: not any(a < e and s < b for _, s, e in taken)
+    # The spans merged to ones that are apart, so that only the last one before a candidate's end can touch it.
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, start, end in sorted(taken, key=lambda span: span[1]):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def apart(a: int, b: int) -> bool:
+        last = bisect_left(starts, b) - 1
+        return last < 0 or ends[last] <= a
+
     for start, end in candidates(text):
         if apart(start, end):
             yield start, end

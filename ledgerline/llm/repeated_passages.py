@@ -249,7 +249,7 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """(document, low, high): ranges of places in ``docs`` (document, text) where a string starts that starts elsewhere too."""
     texts = docs.where(F.octet_length("text") >= length)
     ranges = _ranges(texts, length)
-    cores = ranges.groupBy("core").count().where("count > 1").select("core")
+    cores = ranges.groupBy("core").count().where("count > 1").select("core").checkpoint()
     ranges = ranges.join(cores, "core").checkpoint()
     first = [F.first(c).alias(c) for c in ("document", "low", "high", "anchor")]
     kinds = ranges.groupBy("core", "whole").agg(F.count("*").alias("n"), *first).checkpoint()

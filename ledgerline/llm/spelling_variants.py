@@ -42,22 +42,23 @@ def reduced(word: str) -> Column:
 
 
 def within_one_edit(code: str) -> Column:
-    """All strings that at most one edit makes of a reduced word, each once."""
+    """Hashes of all strings that at most one edit makes of a reduced word, each once."""
 
     def edits(at: Column) -> Column:
         before, own, after = F.substring(code, F.lit(1), at), F.substring(code, at + 1, F.lit(1)), F.substring(code, at + 2, F.length(code))
         new = [F.concat(before, F.lit(str(symbol)), rest) for symbol in range(SYMBOLS) for rest in (after, F.concat(own, after))]
         return F.array(F.concat(before, after), *new)
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(code)), edits)))
+    listed = F.flatten(F.transform(F.sequence(F.lit(0), F.length(code)), edits))
+    return F.array_distinct(F.transform(listed, lambda edited: F.xxhash64(edited)))
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """(word, near, near_n) for all pairs of different words of ``vocabulary`` (word, n) that one edit parts."""
     coded = vocabulary.select("word", "n", reduced("word").alias("code"))
     codes = coded.select("code").distinct()
-    met = codes.select("code", F.explode(within_one_edit("code")).alias("near_code"))
-    met = met.join(codes.select(F.col("code").alias("near_code")), "near_code")
+    met = codes.select("code", F.explode(within_one_edit("code")).alias("hash"))
+    met = met.join(codes.select(F.xxhash64("code").alias("hash"), F.col("code").alias("near_code")), "hash").select("code", "near_code")
     others = coded.select(F.col("code").alias("near_code"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     pairs = coded.select("code", "word").join(met, "code").join(others, "near_code")
     return pairs.where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
