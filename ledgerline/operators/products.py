@@ -269,6 +269,24 @@ def _name_key(c: Column) -> Column:
     return F.upper(F.regexp_replace(F.trim(c), r"\s+", " "))
 
 
+def _alike(a: Column, b: Column) -> Column:
+    """Whether two words can be one word spelt differently: the longer they are, the more edits may part them.
+
+    Of short ones, only an added ending or swapped letters count: a bag is no tag.
+    """
+    length, letters = F.greatest(F.length(a), F.length(b)), lambda word: F.array_sort(F.split(word, ""))
+    ending = (a.startswith(b) | b.startswith(a)) & (F.levenshtein(a, b) == 1)
+    return (a == b) | (F.levenshtein(a, b) * 5 <= length) | (length >= 4) & (ending | (letters(a) == letters(b)))
+
+
+def _same_name(a: str, b: str) -> Column:
+    """Whether two names are alike word by word, or equal but for their spaces."""
+    words_a, words_b = F.split(a, " "), F.split(b, " ")
+    by_word = F.forall(F.zip_with(words_a, words_b, _alike), lambda alike: alike)
+    joined = lambda name: F.replace(F.col(name), F.lit(" "), F.lit(""))
+    return F.when(F.size(words_a) == F.size(words_b), by_word).otherwise(joined(a) == joined(b))
+
+
 def _near_names(keys: DataFrame, max_edits: int) -> DataFrame:
     """Links (a, b) between the nodes of a code's names with equal numbers and at most ``max_edits`` edits between them.
 
@@ -290,15 +308,16 @@ def _near_names(keys: DataFrame, max_edits: int) -> DataFrame:
     probes = probes.withColumn("_shift", F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))))
     longer = probes.select("stock_code", "_numbers", "_part", "_size", piece(F.col("_size"), F.col("_shift")).alias("_piece"), F.col("_node").alias("b"), F.col("_key").alias("_key_b"))
     met = shorter.join(longer, ["stock_code", "_numbers", "_part", "_size", "_piece"]).where("a <> b")
-    return met.where(F.levenshtein("_key_a", "_key_b") <= max_edits).select("a", "b").distinct()
+    near = (F.levenshtein("_key_a", "_key_b") <= max_edits) & _same_name("_key_a", "_key_b")
+    return met.where(near).select("a", "b").distinct()
 
 
 def description_near_duplicates(raw: DataFrame, max_edits: int = 2) -> DataFrame:
     """Group each stock code's descriptions that differ only by spelling, spacing or case.
 
     Descriptions are keyed without case or extra spaces.  Within a code, keys
-    that hold the same numbers and are at most ``max_edits`` edits apart are
-    linked, and linked keys form a group.  Each group's name is its
+    that hold the same numbers, are at most ``max_edits`` edits apart and alike in
+    every word are linked, and linked keys form a group.  Each group's name is its
     description on the most lines (ties: smallest).  Windows here run over one
     code's distinct descriptions, not its lines.
     """

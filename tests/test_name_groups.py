@@ -19,3 +19,13 @@ def test_a_name_that_sorts_between_two_variants_does_not_part_them(spark):
     raw = spark.createDataFrame([("A", name) for name in names], "stock_code string, description string")
     group = {row.description: row.group_no for row in description_near_duplicates(raw).collect()}
     assert group[names[0]] == group[names[1]] == group[names[3]] != group[names[2]]
+
+
+def test_short_words_that_differ_are_other_products(spark):
+    apart = [("TEA", "PEN"), ("RED MUG", "BED MUG"), ("BLUE BAG", "BLUE TAG")]
+    alike = [("WHITE HEART LAMP", "HWITE HEART LAMP"), ("TEA POT", "TEAPOT"), ("MUG", "MUGS"), ("CHRISTMAS TREE", "CHRISTMES TREE")]
+    rows = [(f"{i}", name) for i, pair in enumerate(apart + alike) for name in pair]
+    found: dict[str, set[int]] = {}
+    for row in description_near_duplicates(spark.createDataFrame(rows, "stock_code string, description string")).collect():
+        found.setdefault(row.stock_code, set()).add(row.group_no)
+    assert [len(found[f"{i}"]) for i in range(len(rows) // 2)] == [2] * len(apart) + [1] * len(alike)
