@@ -8,14 +8,15 @@ which one line stays: the first by document and position.
    shingles.  The hashes, in order, form a ring; a key is a run of neighbours
    on it after a fixed point.  Two lines share a run as often as their shingles
    agree.
-3. Lines with a common key meet in a bucket, and a small bucket is compared in
-   full.  Lines of a crowded one, such as different lines around one passage,
-   get more and longer keys, over freshly mixed hashes.
-4. What is crowded even then is mostly near copies.  Each line is compared with
-   the bucket's least one; those that no link joins to it are compared with the
-   whole bucket.
+3. Lines with a common key meet in a bucket.  Each is first compared with the
+   bucket's least one, which joins near copies at little cost.  Only the texts of
+   lines that met another are fetched for it.
+4. Lines that no link joins to the least one are compared with the rest of it.
+   Where many meet, such as different lines around one passage, they get more and
+   longer keys first, over freshly mixed hashes.
 5. A pair is linked if the exact Jaccard similarity of all its five-character
-   shingles reaches the threshold.
+   shingles reaches the threshold.  Pairs whose numbers of shingles rule that out
+   are dropped before.
 6. Connected components of the links are the groups.
 
 Lines under ``min_chars`` characters (headings, single words) repeat by chance
@@ -33,9 +34,9 @@ from pyspark.sql import functions as F
 from ledgerline.operators.components import connected_components
 from ledgerline.settings import ensure_checkpoint_dir
 
-#: Rings, keys from each and hashes in a key: for all lines, and for those of crowded buckets.
-#: At a similarity of 0.8 either misses fewer than one pair in a hundred.
-FIRST, LONGER = (1, 16, 4), (8, 6, 8)
+#: Rings, keys from each and hashes in a key: for all lines, for those that met many others, and for the crowds among these.
+#: At a similarity of 0.8 the first misses one pair in seventy, at 0.85 one in four hundred; the others miss fewer.
+KEYS, FIRST, LONGER = (1, 8, 4), (1, 16, 4), (8, 6, 8)
 #: Buckets of up to so many lines are compared in full.
 CROWD = 16
 
@@ -139,12 +140,47 @@ def link_lines(lines: DataFrame, threshold: float) -> DataFrame:
     return links.union(_verified(_pairs(rest).join(pairs, ["a", "b"], "left_anti"), lines, threshold))
 
 
+def _fetched(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(hash, line, size) of the ``wanted`` hashes, each once; ``size`` is the number of distinct shingles."""
+    found = lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"])
+    return found.withColumn("size", F.size(shingles("line"))).checkpoint()
+
+
+def _fitting(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose numbers of shingles allow the similarity."""
+    size = lambda name: lines.select(F.col("hash").alias(name), F.col("size").alias(f"size_{name}"))
+    both = pairs.join(size("a"), "a").join(size("b"), "b")
+    return both.where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")).select("a", "b")
+
+
+def near_lines(lines: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that join the hashes of near equal lines; ``lines`` holds (hash, line), repeated lines too."""
+    keys = lines.select("hash", F.explode(band_keys(shingles("line"), *KEYS)).alias("key"))
+    buckets = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
+    met = keys.join(buckets.select("key", "low"), "key").where("hash <> low").select("low", "hash").distinct().checkpoint()
+    texts = _fetched(lines, met.select(F.explode(F.array("low", "hash")).alias("hash")).distinct())
+    links = _verified(_fitting(_pairs(met.withColumnRenamed("low", "other")), texts, threshold), texts, threshold).checkpoint()
+
+    groups = connected_components(links).checkpoint()
+    own = groups.select(F.col("node").alias("hash"), F.col("component").alias("own"))
+    least = groups.select(F.col("node").alias("low"), F.col("component").alias("least"))
+    apart = met.join(own, "hash", "left").join(least, "low", "left").where(F.coalesce("own", "hash") != F.coalesce("least", "low"))
+    sizes = met.groupBy("low").agg(F.count("*").alias("n")).where("n > 1")
+    apart = apart.select("low", "hash").join(sizes, "low").checkpoint()
+    few = apart.where(F.col("n") <= CROWD).join(met.withColumnRenamed("hash", "other"), "low")
+    links = links.union(_verified(_fitting(_pairs(few), texts, threshold), texts, threshold))
+    crowds = apart.where(F.col("n") > CROWD).select("low").distinct()
+    if crowds.isEmpty():
+        return links
+    crowd = met.join(crowds, "low").select(F.explode(F.array("low", "hash")).alias("hash")).distinct()
+    return links.union(link_lines(texts.select("hash", "line").join(crowd, "hash"), threshold))
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_chars: int = 20) -> DataFrame:
     """(document, positions): the lines of each document that repeat one kept elsewhere."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs, min_chars)
-    distinct = lines.select("hash", "line").distinct()
-    groups = connected_components(link_lines(distinct, threshold))
+    groups = connected_components(near_lines(lines, threshold))
     groups = groups.select(F.col("node").alias("hash"), F.col("component").alias("group"))
     # One number that orders by document, then position: numbers are aggregated without sorting.
     place = F.col("document").cast("decimal(20,0)") * F.lit(10**10).cast("decimal(11,0)") + F.col("position")
