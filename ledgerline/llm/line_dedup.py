@@ -99,8 +99,10 @@ def _pairs(rows: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose lines are similar enough."""
-    texts = pairs.join(lines.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a")
-    texts = texts.join(lines.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
+    # Both joins read the lines alike, so that Spark exchanges them once.
+    a, b = (lines.select("hash", "line").alias(name) for name in ("of_a", "of_b"))
+    texts = pairs.join(a, F.col("a") == F.col("of_a.hash")).join(b, F.col("b") == F.col("of_b.hash"))
+    texts = texts.select("a", "b", F.col("of_a.line").alias("line_a"), F.col("of_b.line").alias("line_b"))
     sets = F.struct(shingles("line_a").alias("a"), shingles("line_b").alias("b"))
     return texts.where(jaccard(sets) >= threshold).select("a", "b")
 
