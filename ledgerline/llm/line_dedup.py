@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication over a whole corpus, in DataFrame operations only.
+"""Fuzzy line deduplication over a whole corpus.
 
 Lines that are equal or nearly equal anywhere in the corpus form a group, of
 which one line stays: the first by document and position.
@@ -19,6 +19,9 @@ which one line stays: the first by document and position.
    are dropped before.
 6. Connected components of the links are the groups.
 
+Spark groups, joins and exchanges; only the work on shingles runs in Python, on
+Arrow batches, since built-in functions take many times as long for it.
+
 Lines under ``min_chars`` characters (headings, single words) repeat by chance
 and always stay.  Null texts stay null.  Rows with equal id and text count as
 one document and keep the same lines.
@@ -26,11 +29,10 @@ one document and keep the same lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.line_shingles import add_sizes, keys_of, similar
 from ledgerline.operators.components import connected_components
 from ledgerline.settings import ensure_checkpoint_dir
 
@@ -51,47 +53,6 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return rows.where(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line"))
 
 
-def shingles(line: str) -> Column:
-    """The hashes of a line's distinct five-character shingles."""
-    found = F.regexp_extract_all(F.col(line), F.lit("(?s)(?=(.{5}))"), F.lit(1))
-    return F.array_distinct(F.transform(found, lambda shingle: F.xxhash64(shingle)))
-
-
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value made only once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def band_keys(hashes: Column, rings: int, points: int, size: int) -> Column:
-    """The distinct keys of a set of hashes: per ring, the ``size`` hashes that follow each of ``points`` even places."""
-    marks = [i * (2**64 // points) - 2**63 for i in range(points)]
-
-    def of(ring: int, own: Column) -> Column:
-        def keys(both: Column) -> Column:
-            # A mark's position counts the marks up to it and the hashes before it.
-            starts = [F.array_position(both["marked"], F.lit(mark).cast("bigint")).cast("int") - i for i, mark in enumerate(marks)]
-            return F.array(*[F.xxhash64(F.lit(ring), F.slice(both["ring"], start, size)) for start in starts])
-
-        def closed(row: Column) -> Column:
-            marked = F.sort_array(F.concat(row, F.array(*[F.lit(mark).cast("bigint") for mark in marks])))
-            return once(F.struct(F.concat(row, F.slice(row, 1, size)).alias("ring"), marked.alias("marked")), keys)
-
-        mixed = F.transform(own, lambda h: F.xxhash64(h, F.lit(ring))) if ring else own
-        return once(F.sort_array(mixed), closed)
-
-    return once(hashes, lambda own: F.array_distinct(F.concat(*[of(ring, own) for ring in range(rings)])))
-
-
-def jaccard(sets: Column) -> Column:
-    """Exact Jaccard similarity of the sets ``a`` and ``b`` of a struct."""
-
-    def of(pair: Column) -> Column:
-        both = F.size(F.array_intersect(pair["a"], pair["b"]))
-        return both / F.greatest(F.size(pair["a"]) + F.size(pair["b"]) - both, F.lit(1))
-
-    return once(sets, of)
-
-
 def _pairs(rows: DataFrame) -> DataFrame:
     """Pairs (a, b) of different hashes, the smaller first, each once."""
     return rows.where("hash <> other").select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct()
@@ -103,14 +64,17 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame
     a, b = (lines.select("hash", "line").alias(name) for name in ("of_a", "of_b"))
     texts = pairs.join(a, F.col("a") == F.col("of_a.hash")).join(b, F.col("b") == F.col("of_b.hash"))
     texts = texts.select("a", "b", F.col("of_a.line").alias("line_a"), F.col("of_b.line").alias("line_b"))
-    sets = F.struct(shingles("line_a").alias("a"), shingles("line_b").alias("b"))
-    return texts.where(jaccard(sets) >= threshold).select("a", "b")
+    return texts.mapInArrow(similar(threshold), "a bigint, b bigint")
+
+
+def _keys(lines: DataFrame, bands: tuple[int, int, int]) -> DataFrame:
+    """(hash, key) of each line's keys."""
+    return lines.select("hash", "line").mapInArrow(keys_of(*bands), "hash bigint, key bigint")
 
 
 def _buckets(lines: DataFrame, bands: tuple[int, int, int]) -> DataFrame:
     """(key, hash, n, low) of lines that share a key with others; ``n`` counts them, ``low`` is the least."""
-    signed = lines.select("hash", band_keys(shingles("line"), *bands).alias("keys")).checkpoint()
-    keys = signed.select("hash", F.explode("keys").alias("key"))
+    keys = _keys(lines, bands)
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("hash").alias("low")).where("n > 1")
     return keys.join(shared, "key").checkpoint()
 
@@ -145,7 +109,7 @@ def link_lines(lines: DataFrame, threshold: float) -> DataFrame:
 def _fetched(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """(hash, line, size) of the ``wanted`` hashes, each once; ``size`` is the number of distinct shingles."""
     found = lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"])
-    return found.withColumn("size", F.size(shingles("line"))).checkpoint()
+    return found.mapInArrow(add_sizes, "hash bigint, line string, size bigint").checkpoint()
 
 
 def _fitting(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
@@ -157,7 +121,7 @@ def _fitting(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
 
 def near_lines(lines: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) that join the hashes of near equal lines; ``lines`` holds (hash, line), repeated lines too."""
-    keys = lines.select("hash", F.explode(band_keys(shingles("line"), *KEYS)).alias("key"))
+    keys = _keys(lines, KEYS)
     buckets = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
     met = keys.join(buckets.select("key", "low"), "key").where("hash <> low").select("low", "hash").distinct().checkpoint()
     texts = _fetched(lines, met.select(F.explode(F.array("low", "hash")).alias("hash")).distinct())
