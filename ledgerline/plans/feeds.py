@@ -21,7 +21,7 @@ from ledgerline.sources.tables import read_line_feed, read_table, table_path
 from ledgerline.streaming import feed as feed_jobs
 from ledgerline.streaming.alerts import BelowCostAlerts
 from ledgerline.streaming.blocks import BATCH, BlockTable
-from ledgerline.streaming.landing import arrival_cuts, export_workbooks, replay_feed
+from ledgerline.streaming.landing import arrival_ranges, export_workbooks, replay_feed
 
 FEED_FILES = 4
 
@@ -106,27 +106,12 @@ def stream_workbook_folder_ingest(spark: SparkSession, source_dir: str) -> DataF
     return feed_jobs.streamed_raw_table(spark, f"{root}/raw")
 
 
-def feed_batches(feed: DataFrame, batches: int) -> list[DataFrame]:
-    """The feed split into ``batches`` consecutive arrival ranges."""
-    micros = F.unix_micros(F.col("received_at").cast("timestamp"))
-    bounds = [None] + arrival_cuts(feed, batches) + [None]
-    parts = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        conds = []
-        if lo is not None:
-            conds.append(micros >= F.lit(lo))
-        if hi is not None:
-            conds.append(micros < F.lit(hi))
-        parts.append(feed.filter(reduce(lambda a, b: a & b, conds)) if conds else feed)
-    return parts
-
-
 def incremental_clean_merge(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
     """Feed batches upserted in arrival order into a clean line table keyed by line id."""
     root = _run_root(spark, "clean_merge")
     tables = feed_jobs.latest_copy_tables(spark, f"{root}/tables")
     feed = read_line_feed(spark, table_path(source_dir, "line_feed"))
-    for batch_id, part in enumerate(feed_batches(feed, batches)):
+    for batch_id, part in enumerate(arrival_ranges(feed, batches)):
         tables.apply(part, batch_id)
     return feed_jobs.current_clean_lines(tables)
 
@@ -184,7 +169,7 @@ def incremental_mart_refresh(spark: SparkSession, source_dir: str, batches: int
     mart = MonthlyMart(tables, f"{root}/monthly_mart")
     tables.after_merge.append(mart.refresh)
     feed = read_line_feed(spark, table_path(source_dir, "line_feed"))
-    for batch_id, part in enumerate(feed_batches(feed, batches)):
+    for batch_id, part in enumerate(arrival_ranges(feed, batches)):
         tables.apply(part, batch_id)
     return mart.read()
 

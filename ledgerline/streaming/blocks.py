@@ -85,11 +85,16 @@ class BlockTable:
         return df.filter(F.col(PRESENT)).drop(PRESENT).filter(F.col(self.column).isin(blocks))
 
     def replace_blocks(self, rows: DataFrame, blocks: list[int]) -> None:
-        """Replace the listed partitions with ``rows`` (which must hold the partition column)."""
+        """Replace the listed partitions with ``rows`` (which must hold the partition column).
+
+        Rows are gathered by partition first, so a partition gets one file, or
+        several if it is large, and not one from every task.
+        """
         markers = self.spark.createDataFrame([(b, False) for b in blocks], f"{self.column} long, {PRESENT} boolean")
         out = rows.withColumn(PRESENT, F.lit(True)).unionByName(markers, allowMissingColumns=True)
         (
-            out.write.mode("overwrite")
+            out.hint("rebalance", self.column)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.column)
             .parquet(self.path)
@@ -120,7 +125,8 @@ def merge_copies(
         BATCH, F.lit(batch_id).cast("long")
     )
     # A micro-batch can always be recomputed from its source files, so the
-    # incoming copies are cached rather than written out.
+    # incoming copies are cached rather than written out.  The list of blocks is
+    # no longer than that of the folders that the write below replaces.
     incoming = incoming.persist()
     blocks = sorted(r[0] for r in incoming.select(LINE_BLOCK).distinct().collect())
     if not blocks:

@@ -47,6 +47,8 @@ LATENESS_ALLOWANCE_HOURS = 2
 SESSION_GAP_MINUTES = 30
 # Line ids per storage block of the merged tables.
 DEFAULT_BLOCK_IDS = 1 << 16
+# New files of the feed that one batch takes at most: a batch costs several jobs, however small it is.
+FILES_PER_BATCH = 256
 
 BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -58,7 +60,7 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
-def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The landing folder as a stream of feed lines, a bounded number of files per batch."""
     return (
         spark.readStream.schema(FEED_SCHEMA)
@@ -170,7 +172,7 @@ class FeedTables:
         for hook in self.after_merge:
             hook(batch_id, merged, previous)
 
-    def run_stream(self, landing: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+    def run_stream(self, landing: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
         """Process every file that has landed, resuming from ``checkpoint``."""
         _run(read_feed_stream(self.spark, landing, max_files_per_trigger), self.apply, checkpoint)
 
@@ -335,7 +337,7 @@ def arrival_lag_aggregate(stream: DataFrame, accuracy: int = 10000, watermark: s
     )
 
 
-def run_arrival_lag(spark: SparkSession, landing: str, checkpoint: str, out: str, max_files_per_trigger: int = 1):
+def run_arrival_lag(spark: SparkSession, landing: str, checkpoint: str, out: str, max_files_per_trigger: int = FILES_PER_BATCH):
     """Stream the lag statistics; each batch's updated hours are written under its batch id."""
 
     def write(updated: DataFrame, batch_id: int) -> None:

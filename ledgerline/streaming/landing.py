@@ -36,26 +36,31 @@ def arrival_cuts(feed: DataFrame, files: int) -> list:
     return cuts
 
 
+def arrival_ranges(feed: DataFrame, parts: int) -> list[DataFrame]:
+    """The feed split into consecutive ranges of arrival of similar size.
+
+    The limits are compared with the stored column itself, so each range's scan
+    skips the row groups of the others when the feed is stored in order of arrival.
+    """
+    at = lambda micros: F.timestamp_micros(F.lit(micros)).cast("timestamp_ntz")
+    cuts = arrival_cuts(feed, parts)
+    ranges = []
+    for lo, hi in zip([None, *cuts], [*cuts, None]):
+        part = feed if lo is None else feed.filter(F.col("received_at") >= at(lo))
+        ranges.append(part if hi is None else part.filter(F.col("received_at") < at(hi)))
+    return ranges
+
+
 def replay_feed(feed: DataFrame, folder: str, files: int = 8) -> int:
     """Append the feed to ``folder`` as ``files`` arrival-ordered writes; returns the write count.
 
     Every write holds the lines of one arrival range, so each later write
-    only holds later arrivals.  Each write filters on arrival time, which
-    Parquet row-group statistics turn into skipped row groups when the feed
-    is stored in arrival order, so a replay costs about one read of the feed.
+    only holds later arrivals.
     """
-    micros = F.unix_micros(F.col("received_at").cast("timestamp"))
-    bounds = [None] + arrival_cuts(feed, files) + [None]
-    writes = 0
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        part = feed
-        if lo is not None:
-            part = part.filter(micros >= F.lit(lo))
-        if hi is not None:
-            part = part.filter(micros < F.lit(hi))
+    ranges = arrival_ranges(feed, files)
+    for part in ranges:
         part.write.mode("append").parquet(folder)
-        writes += 1
-    return writes
+    return len(ranges)
 
 
 def _write_files(folder: str):

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from ledgerline.plans import feeds, loading
 from ledgerline.sources.tables import read_line_feed, table_path
 from ledgerline.streaming import feed as feed_jobs
-from ledgerline.streaming.landing import replay_feed
+from ledgerline.streaming.blocks import BlockTable
+from ledgerline.streaming.landing import arrival_ranges, replay_feed
 from tests.conftest import assert_same_rows, data_dir, duck, spark_rows
+from tests.test_plans import plan_of
 
 CASES = [
     (feeds.stream_feed_dedup, feeds.STREAM_FEED_DEDUP_SQL),
@@ -45,7 +47,7 @@ def test_restart_and_replay_give_the_same_tables(spark):
     arrival = F.unix_micros(F.col("received_at").cast("timestamp"))
     tables = feed_jobs.first_copy_tables(spark, os.path.join(root, "tables"), ["country_partials"])
     replay_feed(feed.filter(arrival < cutoff), landing, 2)
-    tables.run_stream(landing, checkpoint)
+    tables.run_stream(landing, checkpoint, max_files_per_trigger=1)
     # Stop, more files land, restart from the same checkpoint.
     replay_feed(feed.filter(arrival >= cutoff), landing, 2)
     tables.run_stream(landing, checkpoint)
@@ -66,7 +68,7 @@ def test_merge_is_independent_of_batch_split(spark):
     for batches in (1, 7):
         root = tempfile.mkdtemp(prefix="merge-split-")
         tables = feed_jobs.latest_copy_tables(spark, root, block_ids=4096)
-        for batch_id, part in enumerate(feeds.feed_batches(feed, batches)):
+        for batch_id, part in enumerate(arrival_ranges(feed, batches)):
             tables.apply(part, batch_id)
         assert_same_rows(feed_jobs.current_clean_lines(tables), con, feeds.STREAM_UPSERT_CLEAN_LINES_SQL)
 
@@ -96,3 +98,18 @@ def test_workbook_folder_stream_loads_every_file_once(spark):
     streamed = feeds.stream_workbook_folder_ingest(spark, source)
     batch = loading.load_workbooks_to_raw(spark, source)
     assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_arrival_limits_reach_the_scan(spark):
+    feed = read_line_feed(spark, table_path(data_dir("sf0.001"), "line_feed"))
+    parts = arrival_ranges(feed, 3)
+    assert sum(part.count() for part in parts) == feed.count()
+    pushed = [line for line in plan_of(parts[1]).splitlines() if "PushedFilters" in line]
+    assert "GreaterThanOrEqual(received_at" in pushed[0] and "LessThan(received_at" in pushed[0]
+
+
+def test_a_block_gets_one_file_however_many_tasks_write(spark, tmp_path):
+    table = BlockTable(spark, str(tmp_path / "lines"))
+    rows = spark.range(0, 3000, 1, 12).select(F.col("id").alias("line_id"), (F.col("id") % 3).alias("line_block"))
+    table.replace_blocks(rows, [0, 1, 2])
+    assert len(list((tmp_path / "lines").glob("*/*.parquet"))) == 3 and table.read().count() == 3000
