@@ -73,6 +73,12 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if ":" in folder else os.path.abspath(folder))
 
 
+def located(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a full URI: one without a scheme lies where Spark's own readers and writers would look."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 #: Bytes that are, or end or begin, a character that surely isn't white space.
 _ENDS_INK = np.zeros(256, bool)
 _ENDS_INK[33:127] = True
@@ -160,6 +166,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     ``end_id`` is appended to each document.  Returns the files in the order of
     their documents.  ``folder`` must be one that all executors share.
     """
+    folder = located(docs.sparkSession, folder)
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     run = uuid.uuid4().hex
@@ -204,6 +211,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
 def read_token_records(spark: SparkSession, folder: str, files: list[RecordFile]) -> DataFrame:
     """(doc_id, start, ids) of each record; start counts the ids of all records before it, ids are binary, 32 bits each."""
     schema = "doc_id bigint, start bigint, ids binary"
+    folder = located(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_folder(folder)
@@ -223,3 +231,40 @@ def read_token_records(spark: SparkSession, folder: str, files: list[RecordFile]
         return spark.createDataFrame([], schema)
     listed = spark.createDataFrame([(f.path, f.start, f.width) for f in files], "path string, start bigint, width bigint")
     return listed.repartition(len(files)).mapInArrow(read, schema)
+
+
+class RecordReader:
+    """Single records of written files in any order, for a training process that shuffles.
+
+    Only the offset index is held, 25 bytes a record; each record is read from
+    its own place.  Records count from 0 over all ``files``, in their order.
+    """
+
+    def __init__(self, folder: str, files: list[RecordFile]):
+        self.store, _ = open_folder(folder)
+        self.files = [f for f in files if f.records]
+        self.firsts = np.cumsum([0] + [f.records for f in self.files])
+        self.entries = []
+        for file in self.files:
+            with self.store.open_input_stream(file.path + ".index") as index:
+                self.entries.append(np.frombuffer(index.read(), ENTRY))
+        self.opened: dict[int, pa.NativeFile] = {}
+
+    def __len__(self) -> int:
+        return int(self.firsts[-1])
+
+    def __getitem__(self, record: int) -> tuple[int | None, np.ndarray]:
+        """The document's id and its token ids."""
+        if not 0 <= record < len(self):
+            raise IndexError(record)
+        i = int(np.searchsorted(self.firsts, record, "right")) - 1
+        entry, width = self.entries[i][record - self.firsts[i]], self.files[i].width
+        if i not in self.opened:
+            self.opened[i] = self.store.open_input_file(self.files[i].path + ".records")
+        data = self.opened[i].read_at(16 + width * int(entry["n_tokens"]), int(entry["at"]))
+        return int(entry["doc_id"]) if entry["known"] else None, np.frombuffer(unframe(data), f"<u{width}")
+
+    def close(self) -> None:
+        for file in self.opened.values():
+            file.close()
+        self.opened.clear()
