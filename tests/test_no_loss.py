@@ -10,20 +10,19 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.operators import marts
-from ledgerline.plans import feeds
 from ledgerline.schema import RAW_COLUMNS, RAW_SCHEMA
 from ledgerline.sources import files as text_files
 from ledgerline.sources.tables import read_line_feed
 from ledgerline.sources.workbooks import decode_workbook, read_workbook_folder
 from ledgerline.streaming import feed as feed_jobs
-from ledgerline.streaming.landing import export_workbooks
+from ledgerline.streaming.landing import arrival_ranges, export_workbooks
 from tests.conftest import data_dir, spark_rows
 
 
 def test_applying_an_earlier_batch_again_changes_nothing(spark, tmp_path):
     feed = read_line_feed(spark, f"{data_dir('sf0.001')}/line_feed.parquet")
     tables = feed_jobs.latest_copy_tables(spark, str(tmp_path / "tables"))
-    parts = feeds.feed_batches(feed, 3)
+    parts = arrival_ranges(feed, 3)
     for batch_id, part in enumerate(parts):
         tables.apply(part, batch_id)
     before = spark_rows(feed_jobs.current_clean_lines(tables))
@@ -35,7 +34,7 @@ def test_applying_an_earlier_batch_again_changes_nothing(spark, tmp_path):
 def test_lag_counts_are_exact_when_files_are_read_out_of_order(spark, tmp_path):
     feed = read_line_feed(spark, f"{data_dir('sf0.001')}/line_feed.parquet")
     feed.repartition(6).write.parquet(str(tmp_path / "landing"))
-    feed_jobs.run_arrival_lag(spark, str(tmp_path / "landing"), str(tmp_path / "checkpoint"), str(tmp_path / "out"))
+    feed_jobs.run_arrival_lag(spark, str(tmp_path / "landing"), str(tmp_path / "checkpoint"), str(tmp_path / "out"), 1)
     counted = feed_jobs.arrival_lag_stats(spark, str(tmp_path / "out")).agg(F.sum("line_count")).first()[0]
     assert counted == feed.filter("invoice_date is not null").count()
 
