@@ -5,15 +5,26 @@ from __future__ import annotations
 import contextlib
 import io
 
-from ledgerline.operators.cleaning import clean_lines
+from ledgerline.operators.cleaning import clean_lines, quarantine_bad_lines
 from ledgerline.sources.tables import read_invoice_lines, table_path
 from tests.conftest import data_dir
 
 
+def _plan(df) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        df.explain()
+    return out.getvalue()
+
+
 def test_rows_are_compared_only_after_their_one_exchange(spark):
     raw = read_invoice_lines(spark, table_path(data_dir("sf0.001"), "invoice_lines"))
-    with contextlib.redirect_stdout(io.StringIO()) as out:
-        clean_lines(raw).explain()
-    plan = out.getvalue()
+    plan = _plan(clean_lines(raw))
     assert plan.count("Exchange") == 1
     assert plan.rindex("HashAggregate") < plan.index("Exchange") < plan.index("PushedFilters")
+
+
+def test_copies_are_counted_after_one_exchange_of_the_lines(spark):
+    raw = read_invoice_lines(spark, table_path(data_dir("sf0.001"), "invoice_lines"))
+    plan = _plan(quarantine_bad_lines(raw))
+    assert plan.count("Exchange") == 2 and "Window" not in plan  # the second one is of surplus copies only
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
