@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from ledgerline.operators import marts
 from ledgerline.operators.cleaning import clean_lines, quarantine_bad_lines
 from ledgerline.sources.tables import read_invoice_lines, table_path
 from tests.conftest import data_dir
@@ -32,6 +33,14 @@ def test_copies_are_counted_after_one_exchange_of_the_lines(spark):
     assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
 
 
+@pytest.mark.parametrize("report, exchanges", [(marts.invoice_summary, 1)])
+def test_invoices_are_summed_up_where_their_lines_were_compared(spark, report, exchanges):
+    raw = read_invoice_lines(spark, table_path(data_dir("sf0.001"), "invoice_lines"))
+    plan = _plan(report(clean_lines(raw)))
+    assert plan.count("Exchange") == exchanges
+    assert "Expand" not in plan[plan.rindex("Exchange") :] and "hashpartitioning(invoice_no" in plan[plan.rindex("Exchange") :]
+
+
 @pytest.mark.parametrize("copies", [1, 2, 4, 5, 11])
 def test_all_surplus_copies_of_a_line_are_written_back(spark, copies):
     raw = read_invoice_lines(spark, table_path(data_dir("sf0.001"), "invoice_lines"))
