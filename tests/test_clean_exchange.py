@@ -33,7 +33,7 @@ def test_copies_are_counted_after_one_exchange_of_the_lines(spark):
     assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
 
 
-@pytest.mark.parametrize("report, exchanges", [(marts.invoice_summary, 1)])
+@pytest.mark.parametrize("report, exchanges", [(marts.invoice_summary, 1), (marts.sales_rollup_country_month, 3)])
 def test_invoices_are_summed_up_where_their_lines_were_compared(spark, report, exchanges):
     raw = read_invoice_lines(spark, table_path(data_dir("sf0.001"), "invoice_lines"))
     plan = _plan(report(clean_lines(raw)))
