@@ -3,7 +3,8 @@
 Daily and monthly series are first aggregated to one row per date or month.
 Trailing windows are computed by letting each day contribute to the next
 seven dates and aggregating, and month-over-month by joining each month to
-the month before, so no step funnels the series through one task.
+the month before, so no step funnels the series through one task.  Series that
+are read twice are stored first, so that the lines are cleaned only once.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.cleaning import with_clean
 from ledgerline.operators.ordering import with_running_sum
 from ledgerline.schema import TOTAL_TYPE
+from ledgerline.settings import ensure_checkpoint_dir
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
@@ -25,7 +27,8 @@ def daily_revenue(clean: DataFrame) -> DataFrame:
 
 def revenue_moving_average_7d(clean: DataFrame, days: int = 7) -> DataFrame:
     """Daily revenue with the mean over the trailing ``days`` calendar dates (gaps count as 0)."""
-    daily = daily_revenue(clean)
+    ensure_checkpoint_dir(clean.sparkSession)
+    daily = daily_revenue(clean).checkpoint()
     contributions = daily.select(
         F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_lag"), "sale_date", "total_revenue"
     ).select(F.date_add("sale_date", F.col("_lag")).alias("sale_date"), F.col("total_revenue").alias("_r"))
