@@ -47,7 +47,8 @@ def running_monthly_revenue(monthly: DataFrame) -> DataFrame:
 
 def month_over_month_growth(monthly: DataFrame) -> DataFrame:
     """Each month's revenue against the immediately preceding calendar month."""
-    months = monthly.select("year", "month", "total_revenue", (F.col("year") * 12 + F.col("month") - 1).alias("_mi"))
+    ensure_checkpoint_dir(monthly.sparkSession)
+    months = monthly.select("year", "month", "total_revenue", (F.col("year") * 12 + F.col("month") - 1).alias("_mi")).checkpoint()
     previous = months.select((F.col("_mi") + 1).alias("_mi"), F.col("total_revenue").alias("prev_revenue"))
     joined = months.join(previous, "_mi", "left")
     growth = F.when(
