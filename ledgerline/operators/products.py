@@ -14,6 +14,7 @@ from ledgerline.operators.cleaning import with_clean
 from ledgerline.operators.components import connected_components
 from ledgerline.operators.ordering import with_neighbour, with_running_sum
 from ledgerline.schema import PRICE_TYPE, RAW_COLUMNS, TOTAL_TYPE
+from ledgerline.settings import ensure_checkpoint_dir
 
 
 def canonical_product_descriptions(clean: DataFrame) -> DataFrame:
@@ -172,10 +173,12 @@ def return_rate_by_country(clean: DataFrame, raw: DataFrame) -> DataFrame:
 
 def product_abc_classes(clean: DataFrame) -> DataFrame:
     """A, B or C class per stock code from its cumulative share of clean revenue."""
+    ensure_checkpoint_dir(clean.sparkSession)
     revenue = (
         clean.filter(F.col("stock_code").isNotNull())
         .groupBy("stock_code")
         .agg(F.sum("revenue").cast(TOTAL_TYPE).alias("total_revenue"))
+        .checkpoint()
     )
     grand = revenue.agg(F.sum("total_revenue")).scalar()
     order = [F.col("total_revenue").desc_nulls_last(), F.col("stock_code").asc_nulls_last()]
