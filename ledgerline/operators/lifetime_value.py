@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.marts import known_customers
 from ledgerline.operators.models import dated
 from ledgerline.schema import TOTAL_TYPE
+from ledgerline.settings import ensure_checkpoint_dir
 
 WINDOW_DAYS = 365
 PRIOR_ORDERS = 5
@@ -51,7 +52,9 @@ def expected_spend(lines: DataFrame, end: datetime.date, days: int = 90) -> Data
 
 def customer_lifetime_value(clean: DataFrame, days: int = 90) -> DataFrame:
     """Each known customer's expected spend, with what the same method said ``days`` days ago and what came true."""
-    lines = known_customers(dated(clean)).select("customer_id", "invoice_no", "invoice_date", "revenue")
+    ensure_checkpoint_dir(clean.sparkSession)
+    # Every estimate reads the orders again, so they are stored instead of derived from the lines each time.
+    lines = known_customers(dated(clean)).groupBy("customer_id", "invoice_no", _day().alias("invoice_date")).agg(F.sum("revenue").alias("revenue")).checkpoint()
     end = lines.agg(F.max(_day())).first()[0]
     if end is None:
         return lines.select("customer_id", *[F.lit(None).cast(k).alias(c) for c, k in (("expected_spend", "double"), ("held_out_predicted", "double"), ("held_out_actual", TOTAL_TYPE))])
