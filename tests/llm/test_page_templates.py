@@ -20,3 +20,21 @@ def test_pages_without_an_article_keep_their_text_beside_others(spark):
 def test_repeated_boxes_inside_the_article_go(spark):
     pages = [f"<article><p>story {i}</p><div class=box><b>Sign up</b> today</div></article>" for i in range(6)]
     assert _texts(spark, pages) == [f"story {i}" for i in range(6)]
+
+
+def test_every_page_of_a_host_counts(spark):
+    # Whatever few pages one looks at, most hold the same news; only over all of them is it less than three quarters.
+    news = ["Nothing new today."] * 74 + [f"News {i}" for i in range(26)]
+    pages = [f"<article><p>story {i}</p><div>{n}</div></article>" for i, n in enumerate(news)]
+    assert _texts(spark, pages) == [f"story {i} {n}" for i, n in enumerate(news)]
+
+
+def test_a_box_on_few_pages_of_a_large_host_goes(spark):
+    pages = [f"<article><p>story {i}</p></article>" for i in range(300)]
+    pages += [f"<article><p>story {i}</p><div><b>Sign up</b> today</div></article>" for i in range(300, 304)]
+    assert _texts(spark, pages) == [f"story {i}" for i in range(304)]
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    pages = ["<article><p>A story, told at length.</p><div>And its end.</div></article>"] * 8
+    assert _texts(spark, pages) == ["A story, told at length. And its end."] * 8
